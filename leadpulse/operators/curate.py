@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadpulse.functions.quantiles import exact_median
 from leadpulse.schema import LEAD_COLUMNS, LEAD_VALUE_COLUMNS
 
 
@@ -107,29 +108,35 @@ def load_report(lead_rows: DataFrame) -> DataFrame:
 def duplicate_audit(lead_rows: DataFrame) -> DataFrame:
     """For leads written more than once: which columns vary and how far apart the writes are.
 
-    Copies are collapsed first (dropDuplicates on every column -- a hash aggregate with
-    map-side combine). Per lead, one aggregate computes the distinct non-null count of
-    every compared column; the per-column results are then unpivoted into rows.
+    Rows equal in row_id are exact copies, so a lead has two or more distinct rows exactly
+    when its smallest and largest row_id differ. A column holds more than one distinct
+    non-null value exactly when its min and max differ (both ignore nulls). Everything is
+    one hash aggregate per lead (fixed-width buffers, map-side combined) instead of a
+    distinct count per column; the per-column results are then unpivoted into rows.
     """
-    rows = lead_rows.select(*LEAD_COLUMNS).dropDuplicates()
-    per_lead = rows.groupBy("lead_id").agg(
-        F.count(F.lit(1)).alias("_rows"),
+    per_lead = lead_rows.groupBy("lead_id").agg(
+        (F.min("row_id") != F.max("row_id")).alias("_repeated"),
         ((F.unix_micros(F.max("created_at")) - F.unix_micros(F.min("created_at"))) / 60e6).alias(
             "_gap"
         ),
-        F.count_distinct("minutes_since_abandonment").alias("_ages"),
-        *[F.count_distinct(c).alias(f"_d_{c}") for c in LEAD_VALUE_COLUMNS],
+        F.coalesce(
+            F.min("minutes_since_abandonment") == F.max("minutes_since_abandonment"), F.lit(True)
+        ).alias("_same_age"),
+        *[
+            F.coalesce(F.min(c) != F.max(c), F.lit(False)).alias(f"_v_{c}")
+            for c in LEAD_VALUE_COLUMNS
+        ],
     )
-    repeated = per_lead.filter("_rows >= 2")
+    repeated = per_lead.filter("_repeated")
     summary = repeated.agg(
         F.count(F.lit(1)).alias("repeated_leads"),
         F.min("_gap").alias("gap_min"),
-        F.percentile("_gap", 0.5).alias("gap_median"),
         F.max("_gap").alias("gap_max"),
-        F.count_if(F.col("_ages") <= 1).alias("same_age_leads"),
-        *[F.count_if(F.col(f"_d_{c}") > 1).alias(c) for c in LEAD_VALUE_COLUMNS],
+        F.count_if(F.col("_same_age")).alias("same_age_leads"),
+        *[F.count_if(F.col(f"_v_{c}")).alias(c) for c in LEAD_VALUE_COLUMNS],
     )
-    stacked = summary.unpivot(
+    median = exact_median(repeated, "_gap", out_col="gap_median")
+    stacked = summary.crossJoin(median).unpivot(
         ["repeated_leads", "gap_min", "gap_median", "gap_max", "same_age_leads"],
         LEAD_VALUE_COLUMNS,
         "column_name",
