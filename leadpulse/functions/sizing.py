@@ -1,0 +1,19 @@
+"""Size checks before broadcasting a derived table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows of a per-category reference (e.g. one row per product with a 101-value grid)
+# that are safe to ship to every executor.
+BROADCAST_ROW_LIMIT = 50_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Broadcast hint only when ``df`` is proven small (one count of an aggregated frame).
+
+    Beyond the limit the join falls back to a shuffle join chosen by the optimizer.
+    """
+    n = df.count()
+    return F.broadcast(df) if n <= max_rows else df
