@@ -120,3 +120,30 @@ def global_prefix_sums(
     for c in sum_cols:
         out = out.withColumn(f"cum_{c}", F.sum(c).over(local) + F.col(f"_lp_o_{c}"))
     return out.drop("_lp_mid", "_lp_pid", *[f"_lp_o_{c}" for c in sum_cols])
+
+
+def grouped_prefix_sums(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    order_col: str,
+    sum_cols: Sequence[str],
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Inclusive running sums of ``sum_cols`` within each group, ordered by ``order_col``.
+
+    Groups of any size: one distributed prefix over (group, order) and a per-group
+    offset (the global running sum before the group starts) from a combined aggregate.
+    ``df`` must hold one row per (group, order value).
+    """
+    order = [F.col(c).asc_nulls_first() for c in group_cols] + [F.col(order_col).asc()]
+    cum = global_prefix_sums(df, order, sum_cols, num_partitions)
+    starts = cum.groupBy(*group_cols).agg(
+        *[F.min(F.col(f"cum_{c}") - F.col(c)).alias(f"_start_{c}") for c in sum_cols]
+    )
+    cond = [cum[c].eqNullSafe(starts[c]) for c in group_cols]
+    out = cum.join(starts, cond).select(
+        cum["*"], *[starts[f"_start_{c}"] for c in sum_cols]
+    )
+    for c in sum_cols:
+        out = out.withColumn(f"cum_{c}", F.col(f"cum_{c}") - F.col(f"_start_{c}")).drop(f"_start_{c}")
+    return out
