@@ -151,7 +151,7 @@ def approx_feature_reference(rows: DataFrame, accuracy: int = 10_000) -> DataFra
     )
 
 
-def _finish(df: DataFrame, pct: F.Column) -> DataFrame:
+def _finish(df: DataFrame, pct: F.Column, keep=()) -> DataFrame:
     days = F.col("days_to_policy_expiry")
     minutes = F.col("minutes_since_abandonment")
     out = df.select(
@@ -167,13 +167,16 @@ def _finish(df: DataFrame, pct: F.Column) -> DataFrame:
         ),
         F.col("price").isNull().cast("int").alias("price_missing"),
         F.col("discount_percent").isNull().cast("int").alias("discount_missing"),
+        *keep,
     )
-    return out.select(*FEATURE_COLUMNS)
+    return out.select(*FEATURE_COLUMNS, *keep)
 
 
-def lead_features(leads: DataFrame, reference: DataFrame) -> DataFrame:
+def lead_features(leads: DataFrame, reference: DataFrame, keep=()) -> DataFrame:
     """The 20 model inputs of each lead against a fitted reference.
 
+    ``keep`` names extra columns of ``leads`` (label, split, timestamps) to carry along.
+
     The reference (one row per product type) is broadcast after a size check; the price
     percentile is the count of grid points strictly below the filled price over 100 --
     an array expression, no UDF.
@@ -198,7 +201,7 @@ def lead_features(leads: DataFrame, reference: DataFrame) -> DataFrame:
         F.col("price_grid").isNotNull(),
         F.size(F.filter(F.col("price_grid"), lambda g: g < F.col("_price_filled"))) / F.lit(100.0),
     )
-    return _finish(joined, pct)
+    return _finish(joined, pct, keep)
 
 
 def segment_features(curated: DataFrame) -> DataFrame:
