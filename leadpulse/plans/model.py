@@ -22,7 +22,7 @@ from leadpulse.operators.features import lead_features
 from leadpulse.plans.context import LeadData
 from leadpulse.plans.evaluation import split_rows
 from leadpulse.plans.features import active_model_version, worklist_rows
-from leadpulse.session import checkpoint_dir
+from leadpulse.session import checkpoint_dir, path_exists
 
 _TRAINED: dict[str, training.TrainedModel] = {}
 
@@ -121,7 +121,7 @@ def run_scoring(spark: SparkSession, data_dir: str, store: str, now: datetime |
 
     def work():
         history = d.score_history
-        if os.path.exists(history_path):
+        if path_exists(spark, history_path):
             history = history.unionByName(spark.read.schema(d.score_history.schema).parquet(history_path))
         cfg = d.queue_cfg
         rows = worklist.score_worklist(d.lead_rows, history, now, t.version, cfg.horizon_hours, cfg.support_minutes)
