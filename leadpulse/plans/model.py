@@ -146,3 +146,101 @@ def decay_odds_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decay_rate_fit(spark: SparkSession, data_dir: str, min_n: int = 200) -> DataFrame:
     return decay.decay_rate_fit(LeadData(spark, data_dir).curated, min_n)
+
+
+def _anchor_scores(t: training.TrainedModel, leads: DataFrame, age: F.Column) -> DataFrame:
+    """Calibrated probability of each lead advanced to ``age`` (capped at the model's support)."""
+    work = leads.withColumn("target_age_minutes", F.least(age, F.lit(360.0)))
+    feats = lead_features(worklist.advance_clock(work), t.reference)
+    return M.score(t.model, feats).select("lead_id", F.col("calibrated_probability").alias("p"))
+
+
+def decay_vs_model(spark: SparkSession, data_dir: str, hours: int = 12, decay_per_hour: float = 0.778) -> DataFrame:
+    """Per hour past the support boundary: the model's mean (pinned at the boundary, so flat),
+    the decayed mean probability, and the mean of odds-decayed probabilities, over the holdout."""
+    t = trained_model(spark, data_dir)
+    cohort = split_rows(LeadData(spark, data_dir)).filter(F.col("split") == "holdout")
+    minutes = F.col("minutes_since_abandonment").cast("double")
+    anchors = _anchor_scores(t, cohort, minutes + F.lit(360.0)).cache()
+    grid = spark.range(0, hours + 1).select(F.col("id").cast("int").alias("hours_past"))
+    rate = F.pow(F.lit(decay_per_hour), F.col("hours_past").cast("double"))
+    odds = F.when(F.col("p") != 1, F.col("p") / (F.lit(1.0) - F.col("p"))) * rate
+    per_hour = anchors.crossJoin(F.broadcast(grid)).groupBy("hours_past").agg(
+        F.avg("p").alias("model_mean"), F.avg(odds / (F.lit(1.0) + odds)).alias("decayed_odds_mean")
+    )
+    base = anchors.agg(F.avg("p").alias("_m0"))
+    return (
+        per_hour.crossJoin(base)
+        .select(
+            "hours_past",
+            "model_mean",
+            (F.col("_m0") * F.pow(F.lit(decay_per_hour), F.col("hours_past").cast("double"))).alias("decayed_mean"),
+            "decayed_odds_mean",
+        )
+        .orderBy("hours_past")
+    )
+
+
+def decay_agreement(spark: SparkSession, data_dir: str, top_share: float = 0.05) -> DataFrame:
+    """Read-time decay against re-inference over the live queue: mean absolute gap in points,
+    Spearman rank correlation, and the overlap of the two top ``top_share`` lists."""
+    from leadpulse.functions.ranking import global_row_number
+    from leadpulse.operators.association import spearman
+
+    d = LeadData(spark, data_dir)
+    t = trained_model(spark, data_dir)
+    queue = d.queue().select("lead_id", "decayed_probability", "current_age_minutes")
+    leads = d.curated.join(queue, "lead_id")
+    fresh = _anchor_scores(t, leads, F.col("current_age_minutes"))
+    pair = queue.join(fresh, "lead_id").filter(F.col("decayed_probability").isNotNull()).cache()
+    n = pair.count()
+    k = max(1, int(-(-n * top_share // 1))) if n else 0
+    top_a = global_row_number(pair, [F.col("decayed_probability").desc(), F.col("lead_id")], "_ra").filter(F.col("_ra") <= k)
+    top_b = global_row_number(pair, [F.col("p").desc(), F.col("lead_id")], "_rb").filter(F.col("_rb") <= k)
+    overlap = top_a.join(top_b.select("lead_id"), "lead_id").agg(F.count(F.lit(1)).alias("_both"))
+    rho = spearman(pair, [("decayed", F.col("decayed_probability"), "model", F.col("p"))]).select("rho")
+    gap = pair.agg(
+        F.count(F.lit(1)).alias("leads"), (F.lit(100.0) * F.avg(F.abs(F.col("decayed_probability") - F.col("p")))).alias("mean_gap_pp")
+    )
+    return gap.crossJoin(rho).crossJoin(overlap).select(
+        "leads",
+        "mean_gap_pp",
+        F.col("rho").alias("spearman"),
+        F.when(F.lit(k) > 0, F.col("_both") / F.lit(float(max(k, 1)))).alias("top_overlap"),
+    )
+
+
+def calibration_compare(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
+    """Raw against calibrated scores on the holdout, one row per stage: mean score, Brier,
+    average precision, calibration curve and a ``bins``-bin score histogram."""
+    from leadpulse.operators import metrics
+
+    t = trained_model(spark, data_dir)
+    scored = M.score(t.model, holdout_features(spark, data_dir, t.reference, ["completed_purchase"]), ["completed_purchase"]).cache()
+    stages = scored.select(
+        "lead_id",
+        F.col("completed_purchase").cast("int").alias("y"),
+        F.explode(
+            F.array(
+                F.struct(F.lit("raw").alias("stage"), F.col("raw_probability").alias("s")),
+                F.struct(F.lit("calibrated").alias("stage"), F.col("calibrated_probability").alias("s")),
+            )
+        ).alias("x"),
+    ).select("lead_id", "y", "x.stage", "x.s").cache()
+    summary = M.grouped_metrics(stages, ["stage"]).join(stages.groupBy("stage").agg(F.avg("s").alias("mean_score")), "stage")
+    hist = (
+        stages.groupBy("stage", F.least(F.floor(F.col("s") * bins), F.lit(bins - 1)).cast("int").alias("bin"))
+        .agg(F.count(F.lit(1)).alias("leads"))
+        .groupBy("stage")
+        .agg(F.sort_array(F.collect_list(F.struct("bin", "leads"))).alias("histogram"))
+    )
+    curves = None
+    for stage in ("raw", "calibrated"):
+        one = stages.filter(F.col("stage") == stage).select("lead_id", "y", "s", F.lit(0.0).alias("m"))
+        curve = metrics.calibration_curve(one).agg(
+            F.sort_array(F.collect_list(F.struct("bucket", "leads", "predicted", "observed"))).alias("calibration")
+        ).withColumn("stage", F.lit(stage))
+        curves = curve if curves is None else curves.unionByName(curve)
+    return summary.join(curves, "stage").join(hist, "stage").select(
+        "stage", "rows", "mean_score", "brier", "pr_auc", "roc_auc", "calibration", "histogram"
+    )
