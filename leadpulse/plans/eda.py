@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from leadpulse.operators import association as AS
 from leadpulse.operators import profile as PR
 from leadpulse.plans.context import LeadData
+from leadpulse.schema import FAMILY
 
 
 def _curated(spark: SparkSession, data_dir: str) -> DataFrame:
-    return LeadData(spark, data_dir).curated
+    """Curated leads, cached: every measure of a job reads them, curation runs once."""
+    return LeadData(spark, data_dir).curated.cache()
 
 
 def spearman_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,3 +91,17 @@ def rate_table(
     min_n: int = 100,
 ) -> DataFrame:
     return PR.rate_table(_curated(spark, data_dir), column, bins, min_n)
+
+
+def family_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile columns in report order: by family (context, offer, clock, behaviour), then by
+    separation from purchase (target-correlation strength) descending, then by name."""
+    families = ["context", "offer", "clock", "behaviour"]
+    fam = F.create_map(*[x for k, v in FAMILY.items() for x in (F.lit(k), F.lit(v))])
+    rank = F.array_position(F.array(*[F.lit(f) for f in families]), fam[F.col("column_name")])
+    tc = PR.target_correlation(_curated(spark, data_dir))
+    return (
+        tc.select("column_name", fam[F.col("column_name")].alias("family"), F.col("strength").alias("separation"), rank.alias("_f"))
+        .orderBy("_f", F.col("separation").desc_nulls_last(), "column_name")
+        .drop("_f")
+    )
