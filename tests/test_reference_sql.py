@@ -5,12 +5,12 @@ import os
 import pytest
 
 from leadpulse.operators import reference_sql, reference_sql_names
-from leadpulse.plans import dashboard, eda, evaluation, features, ingest, model, queue, segments
+from leadpulse.plans import dashboard, drift, eda, evaluation, features, ingest, model, queue, segments
 
 from .compare import assert_same_rows, duck
 
 QUERIES = {}
-for module in (queue, dashboard, evaluation, features, segments, model, ingest, eda):
+for module in (queue, dashboard, evaluation, features, segments, model, ingest, eda, drift):
     for name in dir(module):
         if not name.startswith("_") and callable(getattr(module, name)):
             QUERIES.setdefault(name, getattr(module, name))
