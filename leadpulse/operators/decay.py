@@ -10,6 +10,8 @@ from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadpulse.session import reliable_checkpoint
+
 CONTROLS = [
     "visited_offer_page",
     "has_previous_purchase",
@@ -72,11 +74,10 @@ def _odds_fit(rows: DataFrame, numeric: list[str], categorical: list[str]) -> tu
             featuresCol="features", labelCol="label", regParam=0.0, maxIter=1000, tol=1e-12, family="binomial"
         ),
     ]
-    rows = rows.cache()
+    rows = reliable_checkpoint(rows)
     n = rows.count()
     fitted = Pipeline(stages=stages).fit(rows)
     coef = float(fitted.stages[-1].coefficients[0])
-    rows.unpersist()
     return n, math.exp(60.0 * coef)
 
 

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from leadpulse.functions.ranking import global_row_number, grouped_prefix_sums
 from leadpulse.schema import CATEGORICAL_FEATURES, NUMERIC_FEATURES
+from leadpulse.session import reliable_checkpoint
 
 ALGORITHMS = ("logistic_regression", "boosted_trees", "random_forest")
 INFREQUENT = "infrequent"
@@ -95,7 +96,7 @@ def make_estimator(algorithm: str, fit_rows: int, sfx: str = "", seed: int = 42)
     check_algorithm(algorithm)
     if algorithm == "logistic_regression":
         return LogisticRegression(
-            regParam=1.0 / max(fit_rows, 1), elasticNetParam=0.0, standardization=False, maxIter=200, tol=1e-8, **common
+            regParam=1.0 / max(fit_rows, 1), elasticNetParam=0.0, standardization=False, maxIter=100, tol=1e-6, **common
         )
     if algorithm == "boosted_trees":
         return GBTClassifier(maxIter=100, stepSize=0.06, maxDepth=5, minInstancesPerNode=20, subsamplingRate=0.8, seed=seed, **common)
@@ -169,7 +170,7 @@ def fit_calibrated(rows: DataFrame, algorithm: str, seed: int = 42, folds: int =
 
     Output columns of ``transform``: ``prob`` (raw model) and ``calibrated_probability``.
     """
-    rows = assign_folds(rows, folds).cache()
+    rows = reliable_checkpoint(assign_folds(rows, folds))
     stages = list(fit_base(with_balanced_weights(rows), algorithm, "", seed).stages)
     for k in range(folds):
         sfx = f"_f{k}"
@@ -183,7 +184,6 @@ def fit_calibrated(rows: DataFrame, algorithm: str, seed: int = 42, folds: int =
         stages += list(fold_model.stages) + [iso]
     mean = " + ".join(f"LEAST(GREATEST(cal_f{k}, 0.0), 1.0)" for k in range(folds))
     stages.append(SQLTransformer(statement=f"SELECT *, ({mean}) / {folds}.0 AS calibrated_probability FROM __THIS__"))
-    rows.unpersist()
     return PipelineModel(stages=stages)
 
 

@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 from leadpulse.functions.exprs import rule_score
 from leadpulse.operators import model as M
 from leadpulse.operators.features import feature_reference, lead_features
+from leadpulse.session import reliable_checkpoint
 
 KEEP = ["completed_purchase", "created_at", "split", "expected_margin"]
 
@@ -81,8 +82,9 @@ def candidate_results(split_rows: DataFrame, candidates=("logistic_regression",)
     validation and holdout. ``selected`` marks the best validation average precision."""
     for name in candidates:
         M.check_algorithm(name)
-    reference = feature_reference(split_rows.filter(F.col("split") == "train")).cache()
-    feats = featurize(split_rows, ("train", "validation", "holdout"), reference).cache()
+    # Iterative fits re-plan their input many times: cut the lineage first.
+    reference = reliable_checkpoint(feature_reference(split_rows.filter(F.col("split") == "train")))
+    feats = reliable_checkpoint(featurize(split_rows, ("train", "validation", "holdout"), reference))
     scored = []
     for name in candidates:
         fitted = M.fit_base(M.with_balanced_weights(feats.filter(F.col("split") == "train")), name, "", seed)
@@ -158,8 +160,8 @@ def calibrated_holdout(split_rows: DataFrame, algorithm: str, seed: int = 42):
     Returns (model, reference, holdout scores with y and margin).
     """
     fit_rows = split_rows.filter(F.col("split").isin("train", "validation"))
-    reference = feature_reference(fit_rows).cache()
-    feats = featurize(split_rows, ("train", "validation"), reference)
+    reference = reliable_checkpoint(feature_reference(fit_rows))
+    feats = reliable_checkpoint(featurize(split_rows, ("train", "validation"), reference))
     model = M.fit_calibrated(feats, algorithm, seed)
     hold = featurize(split_rows, ("holdout",), reference)
     scores = M.score(model, hold, ["completed_purchase", "expected_margin"])
