@@ -17,10 +17,15 @@ from leadpulse.operators.features import lead_features
 
 
 @pytest.fixture(scope="module")
-def trained(spark, data_root, tmp_path_factory):
+def store(tmp_path_factory):
+    return str(tmp_path_factory.mktemp("store"))
+
+
+@pytest.fixture(scope="module")
+def trained(spark, data_root, store):
     d = LeadData(spark, os.path.join(data_root, "sf0.01"))
     split = split_rows(d).cache()
-    t, row = train(split, str(tmp_path_factory.mktemp("store")))
+    t, row = train(split, store)
     return t, row.first(), split
 
 
@@ -99,3 +104,22 @@ def test_unknown_algorithm_raises(trained):
     _, _, split = trained
     with pytest.raises(ValueError):
         candidate_results(split, ("gradient_magic",))
+
+
+def test_scoring_run_is_whole_and_rerun_scores_nothing(trained, spark, data_root, store):
+    from leadpulse.plans.model import run_scoring
+
+    data_dir = os.path.join(data_root, "sf0.01")
+    first = run_scoring(spark, data_dir, store)
+    assert first > 0
+    history = spark.read.parquet(os.path.join(store, "score_history"))
+    assert history.count() == first
+    assert history.select("batch_id").distinct().count() == 1
+    assert history.groupBy("lead_id", "batch_id").count().filter("count > 1").count() == 0
+    bounds = history.agg(F.min("probability"), F.max("probability")).first()
+    assert 0.0 <= bounds[0] and bounds[1] <= 1.0
+    assert run_scoring(spark, data_dir, store) == 0
+    assert spark.read.parquet(os.path.join(store, "score_history")).count() == first
+    assert spark.read.parquet(os.path.join(store, "monitor_snaps")).count() == 2
+    runs = spark.read.parquet(os.path.join(store, "run_log"))
+    assert runs.filter((F.col("job_name") == "predict") & (F.col("status") == "success")).count() == 2
