@@ -147,7 +147,8 @@ def fit_base(rows: DataFrame, algorithm: str, sfx: str = "", seed: int = 42, min
     return model
 
 
-def probability_of(model_out: DataFrame, sfx: str = "") -> Column:
+def probability_of(sfx: str = "") -> Column:
+    """Purchase probability from a fitted pipeline's probability vector."""
     return vector_to_array(F.col(f"prob{sfx}"))[1]
 
 

@@ -94,7 +94,7 @@ def candidate_results(split_rows: DataFrame, candidates=("logistic_regression",)
                 F.lit(name).alias("algorithm"),
                 F.lit("validation").alias("scored_on"),
                 F.col("completed_purchase").cast("int").alias("y"),
-                M.probability_of(out).alias("s"),
+                M.probability_of().alias("s"),
             )
         )
     evals = feats.filter(F.col("split").isin("validation", "holdout"))

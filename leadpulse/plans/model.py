@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadpulse.config import instant_lit
-from leadpulse.operators import decay, training
+from leadpulse.functions.ranking import global_row_number
+from leadpulse.operators import decay, metrics, training
+from leadpulse.operators.association import spearman
 from leadpulse.operators import model as M
 from leadpulse.operators import queue_reports, worklist
 from leadpulse.operators.features import lead_features
@@ -184,9 +186,6 @@ def decay_vs_model(spark: SparkSession, data_dir: str, hours: int = 12, decay_pe
 def decay_agreement(spark: SparkSession, data_dir: str, top_share: float = 0.05) -> DataFrame:
     """Read-time decay against re-inference over the live queue: mean absolute gap in points,
     Spearman rank correlation, and the overlap of the two top ``top_share`` lists."""
-    from leadpulse.functions.ranking import global_row_number
-    from leadpulse.operators.association import spearman
-
     d = LeadData(spark, data_dir)
     t = trained_model(spark, data_dir)
     queue = d.queue().select("lead_id", "decayed_probability", "current_age_minutes")
@@ -213,8 +212,6 @@ def decay_agreement(spark: SparkSession, data_dir: str, top_share: float = 0.05)
 def calibration_compare(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
     """Raw against calibrated scores on the holdout, one row per stage: mean score, Brier,
     average precision, calibration curve and a ``bins``-bin score histogram."""
-    from leadpulse.operators import metrics
-
     t = trained_model(spark, data_dir)
     scored = M.score(t.model, holdout_features(spark, data_dir, t.reference, ["completed_purchase"]), ["completed_purchase"]).cache()
     stages = scored.select(
