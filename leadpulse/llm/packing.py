@@ -184,7 +184,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, island_pieces: int = ISLAN
     plans = plans.withColumn("elite", F.lit(False)).unionByName(sent)
 
     def second_epoch(key: tuple, items: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
-        own, migrants = ([tuple(b) for b in found.loc[found["elite"] == elite, "lengths"]] for elite in (False, True))
+        own, migrants = ([tuple(map(int, b)) for b in found.loc[found["elite"] == elite, "lengths"]] for elite in (False, True))
         lengths = Counter(items["length"].tolist())
         bins = evolve(lengths, capacity, int(key[0]) + 1, sorted(own), sorted(migrants))
         placed = pd.DataFrame(
