@@ -6,7 +6,8 @@
 3. In each band group all members are compared with one of them, on full n-gram sets. That
    links a group of near copies with few pairs, however large it is.
 4. Where a band group still spans several components, members of different components are
-   compared too. After that every candidate pair is either compared or in one component.
+   compared too: by their MinHash values in blocks, which rejects pairs far below the
+   threshold, then on full sets. So every candidate pair is compared or in one component.
 """
 
 from __future__ import annotations
@@ -30,6 +31,9 @@ RECALL = 0.999
 MAX_HASHES = 144
 #: Members of one component and band group that are listed in one row.
 CHUNK = 500
+#: A pair is compared on full sets unless the share of equal MinHash values is so many standard
+#: errors below the threshold: one link in 4,000 would be missed if all were just at it.
+SLACK = 3.5
 
 
 def banding(threshold: float = THRESHOLD, recall: float = RECALL, max_hashes: int = MAX_HASHES) -> tuple[int, int]:
@@ -64,7 +68,8 @@ def text_keys(w: Words) -> list[bytes]:
 
 
 def signatures(docs: DataFrame, bands: int, rows: int, size: int) -> DataFrame:
-    """``doc_id, node, bands``: key of the word sequence and band hashes, for texts with words."""
+    """``doc_id, node, bands, sketch`` of texts with words: key of the word sequence, band hashes
+    and a byte of each MinHash value."""
     chance = np.random.default_rng(7)
     factors = (chance.integers(0, 1 << 31, bands * rows, np.uint32) << 1) | np.uint32(1)
     offsets_ = chance.integers(0, 1 << 32, bands * rows, np.uint32)
@@ -78,22 +83,25 @@ def signatures(docs: DataFrame, bands: int, rows: int, size: int) -> DataFrame:
                     continue
                 grams, first = shingles(w, size)
                 starts, own, band = first[some], np.empty_like(grams), np.zeros((len(some), bands), np.uint64)
+                sketch = np.empty((len(some), bands * rows), np.uint8)
                 for k in range(bands * rows):
                     np.multiply(grams, factors[k], out=own)
                     np.add(own, offsets_[k], out=own)
-                    at = k // rows
-                    band[:, at] = mix(band[:, at] * np.uint64(3) + np.minimum.reduceat(own, starts) + np.uint64(at))
+                    at, least = k // rows, np.minimum.reduceat(own, starts)
+                    band[:, at] = mix(band[:, at] * np.uint64(3) + least + np.uint64(at))
+                    sketch[:, k] = mix(least.astype(np.uint64)) & np.uint64(255)
                 keys = text_keys(w)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("doc_id").slice(i, j - i).take(pa.array(some)),
                         pa.array([keys[k] for k in some], pa.binary()),
                         pa.ListArray.from_arrays(pa.array(np.arange(len(some) + 1) * bands, pa.int32()), pa.array(band.ravel().view(np.int64))),
+                        pa.array([row.tobytes() for row in sketch], pa.binary()),
                     ],
-                    names=["doc_id", "node", "bands"],
+                    names=["doc_id", "node", "bands", "sketch"],
                 )
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("doc_id is not null").mapInArrow(sign, "doc_id long, node binary, bands array<long>")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("doc_id is not null").mapInArrow(sign, "doc_id long, node binary, bands array<long>, sketch binary")
 
 
 def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
@@ -127,6 +135,29 @@ def verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     return both.filter(common >= threshold * (F.size("_a") + F.size("_b") - common)).select("a", "b")
 
 
+def likely_pairs(blocks: DataFrame, threshold: float) -> DataFrame:
+    """``a, b``: pairs of the members x and y of each row's two lists (structs of node, bands and
+    sketch) whose sketches don't rule out the threshold. A pair is given for the first band
+    that its members share, so once."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for row in range(batch.num_rows):
+                band, x, y = (batch.column(c)[row].as_py() for c in ("band", "x", "y"))
+                sketches = np.frombuffer(b"".join(m["sketch"] for m in y), np.uint8).reshape(len(y), -1)
+                n = sketches.shape[1]
+                least = n * (threshold - SLACK * math.sqrt(threshold * (1 - threshold) / n))
+                for one in x:
+                    equal = (sketches == np.frombuffer(one["sketch"], np.uint8)).sum(1)
+                    for two in (y[k] for k in np.flatnonzero(equal >= least)):
+                        if next(i for i, j in zip(one["bands"], two["bands"], strict=True) if i == j) == band:
+                            found.append(sorted((one["node"], two["node"])))
+            yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in found], pa.binary()) for k in (0, 1)], names=["a", "b"])
+
+    return blocks.mapInArrow(compare, "a binary, b binary")
+
+
 def near_duplicate_classes(
     docs: DataFrame, threshold: float = THRESHOLD, recall: float = RECALL, size: int = SHINGLE_WORDS
 ) -> DataFrame:
@@ -142,13 +173,15 @@ def near_duplicate_classes(
     bands, rows = banding(threshold, recall)
     signed = stored(signatures(docs, bands, rows, size), "signatures")
     members = signed.select("doc_id", "node").distinct()
-    classes = signed.groupBy("node").agg(F.min("doc_id").alias("first_doc"), F.min("bands").alias("bands"))
+    classes = signed.groupBy("node").agg(F.min("doc_id").alias("first_doc"), F.min(F.struct("bands", "sketch")).alias("signed"))
+    classes = classes.select("node", "first_doc", "signed.*")
     keys = stored(classes.select("node", "first_doc", F.explode("bands").alias("band")), "bands")
     leaders = keys.groupBy("band").agg(F.min("node").alias("a"), F.count("*").alias("n")).filter("n > 1").drop("n")
     shared = stored(keys.join(leaders, "band").select("band", "a", F.col("node").alias("b"), "first_doc"), "shared")
 
     wanted = shared.select(F.col("first_doc").alias("doc_id")).distinct()
-    sets = shingle_sets(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi"), size).dropDuplicates(["node"])
+    # The wanted ids grow with the documents, so they are never broadcast.
+    sets = shingle_sets(docs.select("doc_id", "text").join(wanted.hint("merge"), "doc_id", "left_semi"), size).dropDuplicates(["node"])
     sets = stored(sets, "shingles")
     pairs = stored(shared.filter("a != b").select("a", "b").distinct(), "pairs")
     links = stored(verified(pairs, sets, threshold), "links")
@@ -160,12 +193,13 @@ def near_duplicate_classes(
     groups = labelled.join(mixed, "band", "left_semi")
     chunk = F.pmod(F.hash("node"), F.greatest(F.lit(1), F.ceil(F.col("n") / CHUNK)).cast("int"))
     sizes = groups.groupBy("band", "component").agg(F.count("*").alias("n"))
-    lists = groups.join(sizes, ["band", "component"]).groupBy("band", "component", chunk.alias("chunk")).agg(F.collect_list("node").alias("nodes"))
+    described = groups.join(sizes, ["band", "component"]).join(classes, "node")
+    lists = described.groupBy("band", "component", chunk.alias("chunk")).agg(F.collect_list(F.struct("node", "bands", "sketch")).alias("members"))
     lists = stored(lists, "groups")
-    left = lists.select("band", F.col("component").alias("x"), F.col("nodes").alias("a"))
-    right = lists.select("band", F.col("component").alias("y"), F.col("nodes").alias("b"))
-    across = left.join(right, "band").filter("x < y").select(F.explode("a").alias("a"), "b").select("a", F.explode("b").alias("b"))
-    across = across.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti")
+    left = lists.select("band", F.col("component").alias("one"), F.col("members").alias("x"))
+    right = lists.select("band", F.col("component").alias("two"), F.col("members").alias("y"))
+    across = likely_pairs(left.join(right, "band").filter("one < two").select("band", "x", "y"), threshold)
+    across = across.join(pairs, ["a", "b"], "left_anti")
     more = stored(verified(stored(across, "pairs"), sets, threshold), "links")
 
     # Documents with several texts (repeated ids) tie these texts' nodes together.
