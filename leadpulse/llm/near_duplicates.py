@@ -29,8 +29,8 @@ SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 RECALL = 0.999
 MAX_HASHES = 144
-#: Members of one component and band group that are listed in one row.
-CHUNK = 500
+#: About so many members of a band group are listed in one row.
+CHUNK = 200
 #: A pair is compared on full sets unless the share of equal MinHash values is so many standard
 #: errors below the threshold: one link in 4,000 would be missed if all were just at it.
 SLACK = 3.5
@@ -136,9 +136,9 @@ def verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
 
 
 def likely_pairs(blocks: DataFrame, threshold: float) -> DataFrame:
-    """``a, b``: pairs of the members x and y of each row's two lists (structs of node, bands and
-    sketch) whose sketches don't rule out the threshold. A pair is given for the first band
-    that its members share, so once."""
+    """``a, b``: pairs of the members x and y of each row's two lists (structs of node, component,
+    bands and sketch) in different components whose sketches don't rule out the threshold. A pair
+    is given for the first band that its members share, so once."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -148,9 +148,14 @@ def likely_pairs(blocks: DataFrame, threshold: float) -> DataFrame:
                 sketches = np.frombuffer(b"".join(m["sketch"] for m in y), np.uint8).reshape(len(y), -1)
                 n = sketches.shape[1]
                 least = n * (threshold - SLACK * math.sqrt(threshold * (1 - threshold) / n))
+                same = batch.column("one")[row] == batch.column("two")[row]
+                parts = np.array([m["component"] for m in y], object)
                 for one in x:
-                    equal = (sketches == np.frombuffer(one["sketch"], np.uint8)).sum(1)
-                    for two in (y[k] for k in np.flatnonzero(equal >= least)):
+                    other = np.flatnonzero(parts != one["component"])
+                    equal = (sketches[other] == np.frombuffer(one["sketch"], np.uint8)).sum(1)
+                    for two in (y[k] for k in other[equal >= least]):
+                        if same and one["node"] > two["node"]:
+                            continue
                         if next(i for i, j in zip(one["bands"], two["bands"], strict=True) if i == j) == band:
                             found.append(sorted((one["node"], two["node"])))
             yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in found], pa.binary()) for k in (0, 1)], names=["a", "b"])
@@ -192,13 +197,13 @@ def near_duplicate_classes(
     mixed = labelled.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x != y").select("band")
     groups = labelled.join(mixed, "band", "left_semi")
     chunk = F.pmod(F.hash("node"), F.greatest(F.lit(1), F.ceil(F.col("n") / CHUNK)).cast("int"))
-    sizes = groups.groupBy("band", "component").agg(F.count("*").alias("n"))
-    described = groups.join(sizes, ["band", "component"]).join(classes, "node")
-    lists = described.groupBy("band", "component", chunk.alias("chunk")).agg(F.collect_list(F.struct("node", "bands", "sketch")).alias("members"))
+    sizes = groups.groupBy("band").agg(F.count("*").alias("n"))
+    described = groups.join(sizes, "band").join(classes, "node")
+    lists = described.groupBy("band", chunk.alias("chunk")).agg(F.collect_list(F.struct("node", "component", "bands", "sketch")).alias("members"))
     lists = stored(lists, "groups")
-    left = lists.select("band", F.col("component").alias("one"), F.col("members").alias("x"))
-    right = lists.select("band", F.col("component").alias("two"), F.col("members").alias("y"))
-    across = likely_pairs(left.join(right, "band").filter("one < two").select("band", "x", "y"), threshold)
+    left = lists.select("band", F.col("chunk").alias("one"), F.col("members").alias("x"))
+    right = lists.select("band", F.col("chunk").alias("two"), F.col("members").alias("y"))
+    across = likely_pairs(left.join(right, "band").filter("one <= two").select("band", "one", "two", "x", "y"), threshold)
     across = across.join(pairs, ["a", "b"], "left_anti")
     more = stored(verified(stored(across, "pairs"), sets, threshold), "links")
 
