@@ -6,8 +6,9 @@
 3. In each band group all members are compared with one of them, on full n-gram sets. That
    links a group of near copies with few pairs, however large it is.
 4. Where a band group still spans several components, members of different components are
-   compared too: by their MinHash values in blocks, which rejects pairs far below the
-   threshold, then on full sets. So every candidate pair is compared or in one component.
+   compared too, in blocks: MinHash values reject pairs far below the threshold, full sets
+   decide the others, and only links leave the task. So every candidate pair is compared or in
+   one component.
 """
 
 from __future__ import annotations
@@ -135,10 +136,10 @@ def verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     return both.filter(common >= threshold * (F.size("_a") + F.size("_b") - common)).select("a", "b")
 
 
-def likely_pairs(blocks: DataFrame, threshold: float) -> DataFrame:
-    """``a, b``: pairs of the members x and y of each row's two lists (structs of node, component,
-    bands and sketch) in different components whose sketches don't rule out the threshold. A pair
-    is given for the first band that its members share, so once."""
+def links_across(blocks: DataFrame, threshold: float) -> DataFrame:
+    """``a, b``: linked pairs of the members x and y of each row's two lists (structs of node,
+    component, bands, sketch and grams) in different components. A pair is given for the first
+    band that its members share, so once."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -150,13 +151,18 @@ def likely_pairs(blocks: DataFrame, threshold: float) -> DataFrame:
                 least = n * (threshold - SLACK * math.sqrt(threshold * (1 - threshold) / n))
                 same = batch.column("one")[row] == batch.column("two")[row]
                 parts = np.array([m["component"] for m in y], object)
+                for m in (*x, *y):
+                    m["grams"] = np.array(m["grams"], np.int32)
                 for one in x:
                     other = np.flatnonzero(parts != one["component"])
                     equal = (sketches[other] == np.frombuffer(one["sketch"], np.uint8)).sum(1)
                     for two in (y[k] for k in other[equal >= least]):
                         if same and one["node"] > two["node"]:
                             continue
-                        if next(i for i, j in zip(one["bands"], two["bands"], strict=True) if i == j) == band:
+                        if next(i for i, j in zip(one["bands"], two["bands"], strict=True) if i == j) != band:
+                            continue
+                        common = len(np.intersect1d(one["grams"], two["grams"], assume_unique=True))
+                        if common >= threshold * (len(one["grams"]) + len(two["grams"]) - common):
                             found.append(sorted((one["node"], two["node"])))
             yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in found], pa.binary()) for k in (0, 1)], names=["a", "b"])
 
@@ -198,14 +204,13 @@ def near_duplicate_classes(
     groups = labelled.join(mixed, "band", "left_semi")
     chunk = F.pmod(F.hash("node"), F.greatest(F.lit(1), F.ceil(F.col("n") / CHUNK)).cast("int"))
     sizes = groups.groupBy("band").agg(F.count("*").alias("n"))
-    described = groups.join(sizes, "band").join(classes, "node")
-    lists = described.groupBy("band", chunk.alias("chunk")).agg(F.collect_list(F.struct("node", "component", "bands", "sketch")).alias("members"))
+    described = groups.join(sizes, "band").join(classes, "node").join(sets, "node")
+    lists = described.groupBy("band", chunk.alias("chunk")).agg(F.collect_list(F.struct("node", "component", "bands", "sketch", "grams")).alias("members"))
     lists = stored(lists, "groups")
     left = lists.select("band", F.col("chunk").alias("one"), F.col("members").alias("x"))
     right = lists.select("band", F.col("chunk").alias("two"), F.col("members").alias("y"))
-    across = likely_pairs(left.join(right, "band").filter("one <= two").select("band", "one", "two", "x", "y"), threshold)
-    across = across.join(pairs, ["a", "b"], "left_anti")
-    more = stored(verified(stored(across, "pairs"), sets, threshold), "links")
+    more = links_across(left.join(right, "band").filter("one <= two").select("band", "one", "two", "x", "y"), threshold)
+    more = stored(more, "links")
 
     # Documents with several texts (repeated ids) tie these texts' nodes together.
     tied = members.join(members.groupBy("doc_id").agg(F.min("node").alias("a"), F.count("*").alias("n")).filter("n > 1"), "doc_id")
