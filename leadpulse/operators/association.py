@@ -13,6 +13,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadpulse.functions.exprs import safe_div
 from leadpulse.functions.ranking import grouped_prefix_sums
 from leadpulse.schema import CATEGORICAL, FAMILY, ORDERED
 
@@ -240,7 +241,7 @@ def ks_two_sample(df: DataFrame, cols: list[str], y: str = "completed_purchase")
     cum = grouped_prefix_sums(counts, ["column_name"], "v", ["a", "b"])
     totals = counts.groupBy("column_name").agg(F.sum("a").alias("ta"), F.sum("b").alias("tb"))
     gaps = cum.join(totals, "column_name").groupBy("column_name").agg(
-        F.max(F.abs(F.col("cum_a") / F.col("ta") - F.col("cum_b") / F.col("tb"))).alias("_ks"),
+        F.max(F.abs(safe_div(F.col("cum_a"), F.col("ta")) - safe_div(F.col("cum_b"), F.col("tb")))).alias("_ks"),
         F.first("ta").alias("ta"),
         F.first("tb").alias("tb"),
     )

@@ -135,7 +135,8 @@ def duplicate_audit(lead_rows: DataFrame) -> DataFrame:
         F.count_if(F.col("_same_age")).alias("same_age_leads"),
         *[F.count_if(F.col(f"_v_{c}")).alias(c) for c in LEAD_VALUE_COLUMNS],
     )
-    median = exact_median(repeated, "_gap", out_col="gap_median")
+    # One row even if no lead repeats.
+    median = exact_median(repeated, "_gap", out_col="gap_median").agg(F.max("gap_median").alias("gap_median"))
     stacked = summary.crossJoin(median).unpivot(
         ["repeated_leads", "gap_min", "gap_median", "gap_max", "same_age_leads"],
         LEAD_VALUE_COLUMNS,

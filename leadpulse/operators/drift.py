@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from leadpulse.functions.exprs import safe_div
 from leadpulse.functions.quantiles import exact_quantiles
 from leadpulse.schema import CATEGORICAL, ORDERED
 
@@ -236,7 +237,7 @@ def psi_noise_floor(bins: DataFrame, table: DataFrame, draws: int = 400, seed: i
         "null_p50",
         "null_p95",
         "null_moved_p95",
-        (F.col("psi") / F.col("null_p95")).alias("vs_noise"),
+        safe_div(F.col("psi"), F.col("null_p95")).alias("vs_noise"),
     )
 
 

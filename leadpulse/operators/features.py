@@ -162,7 +162,7 @@ def _finish(df: DataFrame, pct: F.Column, keep=()) -> DataFrame:
         *[F.col(c).cast("double").alias(c) for c in PASS_THROUGH[2:]],
         pct.alias("price_pct_in_product"),
         F.coalesce(days < 0, F.lit(False)).cast("int").alias("is_expired"),
-        (F.greatest(days, F.lit(0)).cast("double") * minutes.cast("double") / F.lit(1000.0)).alias(
+        (F.when(days < 0, F.lit(0)).otherwise(days).cast("double") * minutes.cast("double") / F.lit(1000.0)).alias(
             "expiry_x_abandonment"
         ),
         F.col("price").isNull().cast("int").alias("price_missing"),

@@ -96,7 +96,7 @@ def make_estimator(algorithm: str, fit_rows: int, sfx: str = "", seed: int = 42)
     check_algorithm(algorithm)
     if algorithm == "logistic_regression":
         return LogisticRegression(
-            regParam=1.0 / max(fit_rows, 1), elasticNetParam=0.0, standardization=False, maxIter=100, tol=1e-6, **common
+            regParam=1.0 / max(fit_rows, 1), elasticNetParam=0.0, standardization=False, maxIter=3000, tol=1e-6, **common
         )
     if algorithm == "boosted_trees":
         return GBTClassifier(maxIter=100, stepSize=0.06, maxDepth=5, minInstancesPerNode=20, subsamplingRate=0.8, seed=seed, **common)

@@ -310,7 +310,8 @@ def rate_table(curated: DataFrame, column: str, bins: int | None = None, min_n:
             "bin_index",
             F.lit(None).cast("string").alias("label"),
             F.col("_edges")[F.col("bin_index")].alias("bin_low"),
-            F.col("_edges")[F.col("bin_index") + 1].alias("bin_high"),
+            # A constant column has one edge and one bin.
+            F.coalesce(F.get("_edges", F.col("bin_index") + 1), F.get("_edges", F.col("bin_index"))).alias("bin_high"),
             "n",
             "rate",
         )

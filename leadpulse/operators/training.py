@@ -184,7 +184,7 @@ def record_run(spark: SparkSession, store: str, job: str, fn):
     try:
         result, rows = fn()
     except Exception:
-        _run_log_row(spark, store, job, started, "failed", None, traceback.format_exc()[-4000:])
+        _run_log_row(spark, store, job, started, "failed", None, traceback.format_exc())
         raise
     _run_log_row(spark, store, job, started, "success", rows, None)
     return result
