@@ -1,10 +1,10 @@
 """Exact quantiles with linear interpolation, computed without collecting a group.
 
 ``percentile`` keeps every value of a group in one aggregation buffer; with two product
-types each group is half of all leads. Here the values are globally ordered by
-(group, value) with the range-partitioned row number of ``ranking``; each group's start
-row and size come from a map-side combined aggregate, and the two order statistics
-around position q x (n - 1) are fetched by an equi-join on the row number.
+types each group is half of all leads. Here rows are first counted per distinct value, so a
+value that most rows share costs one row from there on. Distributed running sums of the
+counts say which positions each value covers, and the one or two values around position
+q x (n - 1) are picked from them.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadpulse.functions.ranking import global_row_number
+from leadpulse.functions.ranking import global_prefix_sums
 
 
 def exact_quantiles(
@@ -30,51 +30,34 @@ def exact_quantiles(
     ``v[lo] + (pos - lo) x (v[hi] - v[lo])`` with pos = q x (n - 1), like numpy's default.
     """
     group_cols = list(group_cols)
-    values = df.select(*group_cols, F.col(value_col).cast("double").alias("_v")).filter(
-        F.col("_v").isNotNull()
+    counts = (
+        df.select(*group_cols, F.col(value_col).cast("double").alias("_v"))
+        .filter(F.col("_v").isNotNull())
+        .groupBy(*group_cols, "_v")
+        .agg(F.count(F.lit(1)).alias("_c"))
     )
     order = [F.col(c).asc_nulls_first() for c in group_cols] + [F.col("_v").asc()]
-    ranked = global_row_number(values, order, "_rn", num_partitions)
-    sizes = ranked.groupBy(*group_cols).agg(
-        F.min("_rn").alias("_start"), F.count(F.lit(1)).alias("_n")
-    )
-    qs = F.array(*[F.struct(F.lit(i).alias("q_index"), F.lit(float(q)).alias("q")) for i, q in enumerate(probs)])
-    targets = (
-        sizes.select(*group_cols, "_start", "_n", F.explode(qs).alias("_t"))
-        .select(*group_cols, "_start", "_n", "_t.q_index", "_t.q")
-        .withColumn("_pos", F.col("q") * (F.col("_n") - 1))
-        .withColumn("_lo", F.floor("_pos"))
-        .withColumn("_hi", F.ceil("_pos"))
-        .withColumn("_frac", F.col("_pos") - F.col("_lo"))
-        .withColumn("_rn_lo", F.col("_start") + F.col("_lo"))
-        .withColumn("_rn_hi", F.col("_start") + F.col("_hi"))
-    )
-    lo = ranked.select(F.col("_rn").alias("_rn_lo"), F.col("_v").alias("_v_lo"))
-    hi = ranked.select(F.col("_rn").alias("_rn_hi"), F.col("_v").alias("_v_hi"))
-    out = targets.join(lo, "_rn_lo").join(hi, "_rn_hi")
-    return out.select(
-        *group_cols,
-        "q_index",
-        "q",
-        (F.col("_v_lo") + F.col("_frac") * (F.col("_v_hi") - F.col("_v_lo"))).alias("value"),
+    sums = global_prefix_sums(counts, order, ["_c"], num_partitions)
+    sizes = sums.groupBy(*[F.col(c).alias(f"_of_{c}") for c in group_cols]).agg(
+        F.min(F.col("cum__c") - F.col("_c")).alias("_start"), F.sum("_c").alias("_n")
     )
+    same_group = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in group_cols]
+    values = sums.join(sizes, same_group) if group_cols else sums.crossJoin(F.broadcast(sizes))
 
+    def position(q):
+        return q * (F.col("_n") - 1)
 
-def exact_quantile_arrays(
-    df: DataFrame,
-    value_col: str,
-    probs: Sequence[float],
-    group_cols: Sequence[str] = (),
-    out_col: str = "quantiles",
-    num_partitions: int | None = None,
-) -> DataFrame:
-    """One row per group with ``out_col`` = array of the quantiles in ``probs`` order."""
-    long = exact_quantiles(df, value_col, probs, group_cols, num_partitions)
-    return long.groupBy(*group_cols).agg(
-        F.transform(
-            F.array_sort(F.collect_list(F.struct("q_index", "value"))), lambda s: s["value"]
-        ).alias(out_col)
+    # The value covers positions _from to _to - 1 of its group.
+    qs = F.array(*[F.struct(F.lit(i).alias("q_index"), F.lit(float(q)).alias("q")) for i, q in enumerate(probs)])
+    values = values.withColumn("_to", F.col("cum__c") - F.col("_start")).withColumn("_from", F.col("_to") - F.col("_c"))
+    around = F.filter(
+        qs, lambda t: (F.ceil(position(t["q"])) >= F.col("_from")) & (F.floor(position(t["q"])) < F.col("_to"))
     )
+    picked = values.select(*group_cols, "_v", "_n", F.explode(around).alias("_t"))
+    picked = picked.select(*group_cols, "_v", "_n", "_t.q_index", "_t.q")
+    ends = picked.groupBy(*group_cols, "q_index", "q", "_n").agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
+    share = position(F.col("q")) - F.floor(position(F.col("q")))
+    return ends.select(*group_cols, "q_index", "q", (F.col("_lo") + share * (F.col("_hi") - F.col("_lo"))).alias("value"))
 
 
 def exact_median(df: DataFrame, value_col: str, group_cols: Sequence[str] = (), out_col: str = "median") -> DataFrame:

@@ -13,8 +13,8 @@ queue or a scored population instead uses range partitioning:
    back; the broadcast is bounded by the partition count, not by the data.
 
 Ties on a value column (equal expected values, equal scores) are resolved by an
-aggregate over that value (map-side combined, so one hot value does not land whole
-in one task) joined back null-safe; AQE splits a skewed join partition if needed.
+aggregate over that value (map-side combined) joined back per block of row numbers, so
+the rows of one hot value spread over many tasks.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 from leadpulse.session import reliable_checkpoint
 
 _POSITION_BITS = 33
+#: Rows of one value that are joined to its span under one key.
+TIE_BLOCK = 1 << 16
 
 
 def _partitions(df: DataFrame, num_partitions: int | None) -> int:
@@ -73,17 +75,24 @@ def global_row_number(
     )
 
 
-def tie_span(df: DataFrame, value_cols: Sequence[str], rn_col: str = "row_number") -> DataFrame:
+def tie_span(
+    df: DataFrame, value_cols: Sequence[str], rn_col: str = "row_number", block: int = TIE_BLOCK
+) -> DataFrame:
     """Add ``_tie_first`` / ``_tie_last``: the first and last row number sharing the value.
 
+    Rows must be numbered in an order that keeps equal values together. A span is listed once
+    for each block of row numbers that it reaches, so at most ``block`` rows share a join key.
     NULL values form one group (null-safe join), as SQL ranking treats them.
     """
-    spans = df.groupBy(*value_cols).agg(
+    spans = df.groupBy(*[F.col(c).alias(f"_of_{c}") for c in value_cols]).agg(
         F.min(rn_col).alias("_tie_first"), F.max(rn_col).alias("_tie_last")
     )
-    cond = [df[c].eqNullSafe(spans[c]) for c in value_cols]
-    joined = df.join(spans, cond, "inner")
-    return joined.select(df["*"], spans["_tie_first"], spans["_tie_last"])
+    reached = F.sequence(F.floor(F.col("_tie_first") / block), F.floor(F.col("_tie_last") / block))
+    spans = spans.withColumn("_of_block", F.explode(reached))
+    same = F.floor(F.col(rn_col) / block) == F.col("_of_block")
+    for c in value_cols:
+        same = same & F.col(c).eqNullSafe(F.col(f"_of_{c}"))
+    return df.join(spans, same).select(*df.columns, "_tie_first", "_tie_last")
 
 
 def global_prefix_sums(

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from leadpulse.functions.quantiles import exact_quantiles
 from leadpulse.functions.ranking import global_row_number, tie_span
-from leadpulse.functions.sizing import broadcast_if_small
 from leadpulse.schema import CATEGORICAL_FEATURES
 
 GRID = [i / 100 for i in range(101)]
@@ -177,13 +176,13 @@ def lead_features(leads: DataFrame, reference: DataFrame, keep=()) -> DataFrame:
 
     ``keep`` names extra columns of ``leads`` (label, split, timestamps) to carry along.
 
-    The reference (one row per product type) is broadcast after a size check; the price
-    percentile is the count of grid points strictly below the filled price over 100 --
-    an array expression, no UDF.
+    The reference has one row per product type, so Spark broadcasts it as long as it is
+    small; the price percentile is the count of grid points strictly below the filled price
+    over 100 -- an array expression, no UDF.
     """
     overall = reference.select("price_median_all", "discount_median_all").limit(1)
     per_product = reference.select("product_type", "price_grid", "price_median", "discount_median")
-    joined = leads.join(broadcast_if_small(per_product), "product_type", "left").crossJoin(
+    joined = leads.join(per_product, "product_type", "left").crossJoin(
         F.broadcast(overall)
     )
     joined = joined.withColumn(
@@ -215,7 +214,7 @@ def segment_features(curated: DataFrame) -> DataFrame:
     q = _stacked_quantiles(curated, [0.5]).cache()
     overall = _overall_medians(q)
     meds = _product_medians(q)
-    joined = curated.join(broadcast_if_small(meds), "product_type", "left").crossJoin(F.broadcast(overall))
+    joined = curated.join(meds, "product_type", "left").crossJoin(F.broadcast(overall))
     joined = joined.withColumn(
         "_price_filled",
         F.coalesce(F.col("price").cast("double"), F.col("price_median"), F.col("price_median_all")),
@@ -237,7 +236,7 @@ def segment_features(curated: DataFrame) -> DataFrame:
     sizes = ranked.groupBy("product_type").agg(
         F.min("_rn").alias("_start"), F.count(F.lit(1)).alias("_n")
     )
-    pct = spans.join(broadcast_if_small(sizes), "product_type").select(
+    pct = spans.join(sizes, "product_type").select(
         "lead_id",
         (((F.col("_tie_first") + F.col("_tie_last")) / F.lit(2.0) - F.col("_start") + F.lit(1.0)) / F.col("_n")).alias(
             "_pct"

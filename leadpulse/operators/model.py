@@ -1,7 +1,7 @@
 """Purchase-propensity models on MLlib, their calibration and their exact evaluation.
 
 Encoding: categorical levels seen fewer than ``min_frequency`` times in the fitting rows
-share one 'infrequent' level (a SQL stage holding the frequent-level lists), then
+share one 'infrequent' level (a SQL stage holding the lists of fitted levels), then
 StringIndexer + one-hot; unseen levels fall into an extra slot that never occurs in
 fitting and so carries no weight. Numeric features are median-imputed and standardised.
 Every fitted piece lives in one ``PipelineModel``, so a lead's score depends only on its
@@ -41,8 +41,8 @@ def check_algorithm(name: str) -> str:
     return name
 
 
-def frequent_levels(rows: DataFrame, min_frequency: int = MIN_FREQUENCY) -> dict[str, list[str]]:
-    """Levels of each categorical feature seen at least ``min_frequency`` times.
+def fitted_levels(rows: DataFrame) -> dict[str, dict[str, int]]:
+    """How often each level of each categorical feature occurs.
 
     One stacked, map-side combined count; the result has one entry per distinct level of
     six low-cardinality columns.
@@ -52,27 +52,29 @@ def frequent_levels(rows: DataFrame, min_frequency: int = MIN_FREQUENCY) -> dict
             F.array(*[F.struct(F.lit(c).alias("f"), F.col(c).alias("level")) for c in CATEGORICAL_FEATURES])
         ).alias("s")
     ).select("s.*")
-    counts = long.groupBy("f", "level").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_frequency)
-    out: dict[str, list[str]] = {c: [] for c in CATEGORICAL_FEATURES}
-    for r in counts.collect():
-        if r["level"] is not None:
-            out[r["f"]].append(r["level"])
-    return {c: sorted(v) for c, v in out.items()}
+    out: dict[str, dict[str, int]] = {c: {} for c in CATEGORICAL_FEATURES}
+    for r in long.filter("level is not null").groupBy("f", "level").agg(F.count(F.lit(1)).alias("n")).collect():
+        out[r["f"]][r["level"]] = r["n"]
+    return out
 
 
 def _quote(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _encode_statement(levels: dict[str, list[str]], sfx: str) -> str:
+def encode_statement(levels: dict[str, dict[str, int]], sfx: str, min_frequency: int = MIN_FREQUENCY) -> str:
+    """SQL that keeps frequent levels, merges rare ones and gives null for levels not in ``levels``."""
     parts = ["*"]
     for c in CATEGORICAL_FEATURES:
-        known = levels.get(c) or []
-        if known:
-            inner = ", ".join(_quote(v) for v in known)
-            parts.append(f"CASE WHEN `{c}` IN ({inner}) THEN `{c}` ELSE '{INFREQUENT}' END AS `{c}__lvl{sfx}`")
-        else:
-            parts.append(f"'{INFREQUENT}' AS `{c}__lvl{sfx}`")
+        frequent = sorted(v for v, n in levels[c].items() if n >= min_frequency)
+        rare = sorted(v for v, n in levels[c].items() if n < min_frequency)
+        cases = [
+            f"WHEN `{c}` IN ({', '.join(map(_quote, known))}) THEN {result}"
+            for known, result in ((frequent, f"`{c}`"), (rare, f"'{INFREQUENT}'"))
+            if known
+        ]
+        level = f"CASE {' '.join(cases)} END" if cases else "CAST(NULL AS STRING)"
+        parts.append(f"{level} AS `{c}__lvl{sfx}`")
     for c in NUMERIC_FEATURES:
         parts.append(f"CAST(`{c}` AS DOUBLE) AS `{c}__num{sfx}`")
     return "SELECT " + ", ".join(parts) + " FROM __THIS__"
@@ -125,7 +127,7 @@ def with_balanced_weights(rows: DataFrame) -> DataFrame:
 def fit_base(rows: DataFrame, algorithm: str, sfx: str = "", seed: int = 42, min_frequency: int = MIN_FREQUENCY) -> PipelineModel:
     """Fit encoding + classifier on feature rows carrying ``label`` and ``weight``."""
     rows = rows.cache()
-    levels = frequent_levels(rows, min_frequency)
+    levels = fitted_levels(rows)
     n = rows.count()
     lvl = [f"{c}__lvl{sfx}" for c in CATEGORICAL_FEATURES]
     idx = [f"{c}__idx{sfx}" for c in CATEGORICAL_FEATURES]
@@ -133,7 +135,7 @@ def fit_base(rows: DataFrame, algorithm: str, sfx: str = "", seed: int = 42, min
     num = [f"{c}__num{sfx}" for c in NUMERIC_FEATURES]
     imp = [f"{c}__imp{sfx}" for c in NUMERIC_FEATURES]
     stages = [
-        SQLTransformer(statement=_encode_statement(levels, sfx)),
+        SQLTransformer(statement=encode_statement(levels, sfx, min_frequency)),
         StringIndexer(inputCols=lvl, outputCols=idx, handleInvalid="keep", stringOrderType="alphabetAsc"),
         OneHotEncoder(inputCols=idx, outputCols=oh, dropLast=False, handleInvalid="keep"),
         Imputer(inputCols=num, outputCols=imp, strategy="median"),

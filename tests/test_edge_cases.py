@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from leadpulse import schema
-from leadpulse.operators import association, curate, profile
+from leadpulse.operators import association, curate, model, profile
 from leadpulse.sources import exports
 
 
@@ -31,3 +31,12 @@ def test_long_quoted_field_is_counted(spark):
     line = 'a,"' + 'x,""y"" ' * 3000 + '",c'
     df = spark.createDataFrame([(line,)], "line string")
     assert df.select(exports._field_count(F.col("line")).alias("n")).first().n == 3
+
+
+def test_levels_not_seen_in_fitting_are_no_level(spark):
+    levels = {c: {} for c in schema.CATEGORICAL_FEATURES} | {"channel": {"web": 40, "d'or": 3}}
+    df = spark.createDataFrame([("web",), ("d'or",), ("new",)], "channel string")
+    df = df.select("channel", *[F.lit("x").alias(c) for c in schema.CATEGORICAL_FEATURES if c != "channel"], *[F.lit(1).alias(c) for c in schema.NUMERIC_FEATURES])
+    got = spark.sql(model.encode_statement(levels, "").replace("__THIS__", "{df}"), df=df).collect()
+    assert [r.channel__lvl for r in got] == ["web", model.INFREQUENT, None]
+    assert {r.device__lvl for r in got} == {None}
