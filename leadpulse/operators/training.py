@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from leadpulse.functions.exprs import rule_score
 from leadpulse.operators import model as M
 from leadpulse.operators.features import feature_reference, lead_features
-from leadpulse.session import reliable_checkpoint
+from leadpulse.session import path_exists, reliable_checkpoint
 
 KEEP = ["completed_purchase", "created_at", "split", "expected_margin"]
 
@@ -228,9 +228,9 @@ REGISTRY_SCHEMA = T.StructType(
 def read_registry(spark: SparkSession, store: str) -> DataFrame:
     """Registered versions; ``is_active`` marks the newest, so exactly one row is active."""
     path = os.path.join(store, "registry")
-    try:
+    if path_exists(spark, path):
         reg = spark.read.schema(REGISTRY_SCHEMA).parquet(path)
-    except Exception:
+    else:
         reg = spark.createDataFrame([], REGISTRY_SCHEMA)
     newest = reg.agg(F.max("version").alias("_newest"))
     return reg.crossJoin(newest).withColumn("is_active", F.col("version") == F.col("_newest")).drop("_newest")

@@ -73,7 +73,10 @@ class LeadData:
             return datetime.now(timezone.utc)
         raise ValueError(f"unknown clock mode {self.clock_mode!r}")
 
-    def queue(self, cfg: QueueConfig | None = None) -> DataFrame:
-        cfg = cfg or self.queue_cfg
-        bound = horizon_lower_bound(self.now, self._stats[1], cfg)
-        return current_priority(self.lead_rows, self.score_history, self.now, cfg, bound)
+    def queue(
+        self, cfg: QueueConfig | None = None, score_history: DataFrame | None = None, now: datetime | None = None
+    ) -> DataFrame:
+        """The call queue; other scores or another instant than the folder's may be given."""
+        cfg, now = cfg or self.queue_cfg, now or self.now
+        scores = self.score_history if score_history is None else score_history
+        return current_priority(self.lead_rows, scores, now, cfg, horizon_lower_bound(now, self._stats[1], cfg))

@@ -26,7 +26,8 @@ from leadpulse.plans.evaluation import split_rows
 from leadpulse.plans.features import active_model_version, worklist_rows
 from leadpulse.session import checkpoint_dir, path_exists
 
-_TRAINED: dict[str, training.TrainedModel] = {}
+#: Loaded models by application and store.
+_TRAINED: dict[tuple[str, str], training.TrainedModel] = {}
 
 SCORE_COLUMNS = [
     "lead_id",
@@ -41,22 +42,21 @@ SCORE_COLUMNS = [
 
 
 def default_store(spark: SparkSession, data_dir: str) -> str:
-    key = hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:16]
+    folder = data_dir if "://" in data_dir else os.path.abspath(data_dir)
+    key = hashlib.sha1(folder.encode("utf-8")).hexdigest()[:16]
     return os.path.join(checkpoint_dir(spark), "leadpulse-store", key)
 
 
 def trained_model(spark: SparkSession, data_dir: str, store: str | None = None) -> training.TrainedModel:
     """The active model of the store, training one from the folder's leads if there is none."""
     store = store or default_store(spark, data_dir)
-    if store in _TRAINED:
-        return _TRAINED[store]
-    reg = training.read_registry(spark, store).filter("is_active").select("version", "algorithm").first()
-    if reg is not None:
-        found = training.load_model(spark, store, reg["version"], reg["algorithm"])
-    else:
-        found, _ = training.train(split_rows(LeadData(spark, data_dir)), store)
-    _TRAINED[store] = found
-    return found
+    key = (spark.sparkContext.applicationId, store)
+    active = training.read_registry(spark, store).filter("is_active").select("version", "algorithm").first()
+    if active is None:
+        _TRAINED[key], _ = training.train(split_rows(LeadData(spark, data_dir)), store)
+    elif key not in _TRAINED or _TRAINED[key].version != active["version"]:
+        _TRAINED[key] = training.load_model(spark, store, active["version"], active["algorithm"])
+    return _TRAINED[key]
 
 
 def candidate_selection(spark: SparkSession, data_dir: str, candidates=("logistic_regression",), seed: int = 42) -> DataFrame:
@@ -68,7 +68,7 @@ def train_model(spark: SparkSession, data_dir: str, store: str | None = None, ca
     """Train, calibrate, evaluate and register a new active version; returns its registry row."""
     store = store or default_store(spark, data_dir)
     trained, row = training.train(split_rows(LeadData(spark, data_dir)), store, candidates)
-    _TRAINED[store] = trained
+    _TRAINED[spark.sparkContext.applicationId, store] = trained
     return row
 
 
@@ -114,29 +114,32 @@ def score_leads(spark: SparkSession, data_dir: str, store: str | None = None) ->
 
 def run_scoring(spark: SparkSession, data_dir: str, store: str, now: datetime | None = None) -> int:
     """A scoring run: append one batch to the store's score history (one write job, so the
-    batch lands whole or not at all), append a monitoring capture (also when empty) and
-    record the run. Returns the number of leads scored."""
+    batch lands whole or not at all), append a monitoring capture of the queue with the new
+    scores (also when there are none) and record the run. Score ids continue those of the
+    history. Returns the number of leads scored."""
     d = LeadData(spark, data_dir)
     now = now or d.now
     t = trained_model(spark, data_dir, store)
     history_path = os.path.join(store, "score_history")
 
+    def all_scores() -> DataFrame:
+        if not path_exists(spark, history_path):
+            return d.score_history
+        return d.score_history.unionByName(spark.read.schema(d.score_history.schema).parquet(history_path))
+
     def work():
-        history = d.score_history
-        if path_exists(spark, history_path):
-            history = history.unionByName(spark.read.schema(d.score_history.schema).parquet(history_path))
+        history = all_scores()
         cfg = d.queue_cfg
         rows = worklist.score_worklist(d.lead_rows, history, now, t.version, cfg.horizon_hours, cfg.support_minutes)
-        batch = score_batch(rows, t, t.version, now).cache()
+        batch = global_row_number(score_batch(rows, t, t.version, now), [F.col("lead_id").asc()], "score_id")
         n = batch.count()
         if n:
-            ids = F.monotonically_increasing_id()
-            batch.withColumn("score_id", ids).write.mode("append").parquet(history_path)
-        queue = d.queue()
+            last = history.agg(F.max("score_id")).first()[0] or 0
+            batch.withColumn("score_id", F.col("score_id") + last).write.mode("append").parquet(history_path)
+        queue = d.queue(score_history=all_scores(), now=now)
         active = spark.createDataFrame([(t.version,)], "model_version string")
         snap = queue_reports.monitoring_snapshot(queue, active, n).withColumn("captured_at", instant_lit(now))
         snap.write.mode("append").parquet(os.path.join(store, "monitor_snaps"))
-        batch.unpersist()
         return n, n
 
     return training.record_run(spark, store, "predict", work)

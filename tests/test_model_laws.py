@@ -116,6 +116,11 @@ def test_scoring_run_is_whole_and_rerun_scores_nothing(trained, spark, data_root
     assert history.count() == first
     assert history.select("batch_id").distinct().count() == 1
     assert history.groupBy("lead_id", "batch_id").count().filter("count > 1").count() == 0
+    before = LeadData(spark, data_dir)
+    ids = history.agg(F.min("score_id"), F.count_distinct("score_id")).first()
+    assert ids[0] > before.score_history.agg(F.max("score_id")).first()[0] and ids[1] == first
+    capture = spark.read.parquet(os.path.join(store, "monitor_snaps")).first()
+    assert capture.newly_scored == first and capture.scored_leads > before.queue().count()
     bounds = history.agg(F.min("probability"), F.max("probability")).first()
     assert 0.0 <= bounds[0] and bounds[1] <= 1.0
     assert run_scoring(spark, data_dir, store) == 0
