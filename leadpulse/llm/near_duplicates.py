@@ -136,34 +136,47 @@ def verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     return both.filter(common >= threshold * (F.size("_a") + F.size("_b") - common)).select("a", "b")
 
 
+class Members:
+    """One list of a row of ``links_across`` as arrays."""
+
+    def __init__(self, structs: pa.StructArray):
+        fields = dict(zip((f.name for f in structs.type), structs.flatten(), strict=True))
+        n = len(structs)
+        self.node = fields["node"].to_pylist()
+        self.component = np.array(fields["component"].to_pylist(), object)
+        self.bands = fields["bands"].flatten().to_numpy().reshape(n, -1)
+        self.sketch = np.frombuffer(b"".join(fields["sketch"].to_pylist()), np.uint8).reshape(n, -1)
+        self.size = fields["grams"].value_lengths().to_numpy()
+        self.grams = np.split(fields["grams"].flatten().to_numpy(), np.cumsum(self.size)[:-1])
+
+
 def links_across(blocks: DataFrame, threshold: float) -> DataFrame:
     """``a, b``: linked pairs of the members x and y of each row's two lists (structs of node,
     component, bands, sketch and grams) in different components. A pair is given for the first
     band that its members share, so once."""
 
+    def links(band: int, x: Members, y: Members, same: bool) -> Iterator[list[bytes]]:
+        hashes = x.sketch.shape[1]
+        least = hashes * (threshold - SLACK * math.sqrt(threshold * (1 - threshold) / hashes))
+        for i, node in enumerate(x.node):
+            large = np.minimum(y.size, x.size[i]) >= threshold * np.maximum(y.size, x.size[i])
+            near = np.flatnonzero(large & (y.component != x.component[i]))
+            near = near[(y.sketch[near] == x.sketch[i]).sum(1) >= least]
+            near = near[x.bands[i][(y.bands[near] == x.bands[i]).argmax(1)] == band]
+            for j in near.tolist():
+                if same and node > y.node[j]:
+                    continue
+                common = len(np.intersect1d(x.grams[i], y.grams[j], assume_unique=True))
+                if common >= threshold * (x.size[i] + y.size[j] - common):
+                    yield sorted((node, y.node[j]))
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
             for row in range(batch.num_rows):
-                band, x, y = (batch.column(c)[row].as_py() for c in ("band", "x", "y"))
-                sketches = np.frombuffer(b"".join(m["sketch"] for m in y), np.uint8).reshape(len(y), -1)
-                n = sketches.shape[1]
-                least = n * (threshold - SLACK * math.sqrt(threshold * (1 - threshold) / n))
-                same = batch.column("one")[row] == batch.column("two")[row]
-                parts = np.array([m["component"] for m in y], object)
-                for m in (*x, *y):
-                    m["grams"] = np.array(m["grams"], np.int32)
-                for one in x:
-                    other = np.flatnonzero(parts != one["component"])
-                    equal = (sketches[other] == np.frombuffer(one["sketch"], np.uint8)).sum(1)
-                    for two in (y[k] for k in other[equal >= least]):
-                        if same and one["node"] > two["node"]:
-                            continue
-                        if next(i for i, j in zip(one["bands"], two["bands"], strict=True) if i == j) != band:
-                            continue
-                        common = len(np.intersect1d(one["grams"], two["grams"], assume_unique=True))
-                        if common >= threshold * (len(one["grams"]) + len(two["grams"]) - common):
-                            found.append(sorted((one["node"], two["node"])))
+                band, one, two = (batch.column(c)[row].as_py() for c in ("band", "one", "two"))
+                x, y = (Members(batch.column(c)[row].values) for c in "xy")
+                found += links(band, x, y, one == two)
             yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in found], pa.binary()) for k in (0, 1)], names=["a", "b"])
 
     return blocks.mapInArrow(compare, "a binary, b binary")
