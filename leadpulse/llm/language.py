@@ -64,6 +64,49 @@ class ByteNetwork:
         e = np.exp(logits - logits.max(2, keepdims=True))
         return e / e.sum(2, keepdims=True), states, steps_f, steps_b
 
+    def _scores(self, x: np.ndarray, d: str) -> np.ndarray:
+        """One direction's part of the logits at each byte of x (time, row): (time, class, row).
+
+        Computes what ``_read`` does, without what training needs: rows lie side by side, buffers
+        are reused, and each activation is 1 / (1 + exp(-v)), the tanh being 2 / (1 + exp(-2v)) - 1.
+        """
+        inputs, gate, new = (self.p[f"{k}_{d}"] for k in ("in", "gate", "new"))
+        n = new.shape[0]
+        scale = np.repeat(np.float32([-1, -2]), [2 * n, n])
+        table = inputs * scale
+        weights = np.ascontiguousarray((np.concatenate([gate, new], 1) * scale).T)
+        out = np.ascontiguousarray(self.p["out"][:n].T if d == "f" else self.p["out"][n:].T)
+        h, v = np.zeros((n, x.shape[1]), np.float32), np.empty((3 * n, x.shape[1]), np.float32)
+        r, z, c = v[:n], v[n : 2 * n], v[2 * n :]
+        scores = np.empty((len(x), out.shape[0], x.shape[1]), np.float32)
+        for t in range(len(x)):
+            g = np.take(table, x[t], axis=0).T
+            np.matmul(weights, h, out=v)
+            for part, more in ((v[: 2 * n], g[: 2 * n]), (c, g[2 * n :])):
+                if part is c:
+                    c *= r
+                part += more
+                np.exp(part, out=part)
+                part += 1
+                np.reciprocal(part, out=part)
+            c *= 2
+            c -= 1
+            h -= c
+            h *= z
+            h += c
+            np.matmul(out, h, out=scores[t])
+        return scores
+
+    def totals(self, x: np.ndarray) -> np.ndarray:
+        """Sum of ``positions`` over the bytes of each row of x (time, row): (row, class)."""
+        with np.errstate(over="ignore"):  # exp may reach infinity, whose reciprocal is 0 as it should be
+            e = self._scores(x, "f") + self._scores(x[::-1], "b")[::-1]
+        e += self.p["bias"][:, None]
+        e -= e.max(1, keepdims=True)
+        np.exp(e, out=e)
+        e *= ((x > 0) / e.sum(1))[:, None]
+        return e.sum(0).T
+
     def gradients(self, x: np.ndarray, y: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
         """Mean cross-entropy over the bytes of x with labels y (row), and its gradients."""
         probability, states, steps_f, steps_b = self.positions(x, keep=True)
@@ -148,7 +191,7 @@ def identify(docs: DataFrame, network: ByteNetwork, languages: list[str]) -> Dat
                 rows, text = stretches(data, offsets) if len(data) else (np.zeros((0, STRETCH), np.uint8), [])
                 for k in range(0, len(rows), ROWS):
                     x = np.ascontiguousarray(rows[k : k + ROWS].T)
-                    np.add.at(total, text[k : k + ROWS], (network.positions(x)[0] * (x > 0)[:, :, None]).sum(0))
+                    np.add.at(total, text[k : k + ROWS], network.totals(x))
                 best = total.argmax(1)
                 score = total[np.arange(j - i), best] / np.maximum(total.sum(1), 1e-9)
                 named = [languages[b] if languages else UNDETERMINED for b in best]

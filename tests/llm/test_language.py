@@ -20,6 +20,15 @@ def test_gradients_equal_differences():
         assert abs((losses[0] - losses[1]) / 2e-3 - g[at]) < 2e-3 * max(1, abs(g[at]))
 
 
+def test_totals_equal_summed_positions():
+    network = language.ByteNetwork(3)
+    network.p["in_f"] *= 100  # saturated gates too
+    x = np.random.default_rng(0).integers(1, 256, (9, 7)).astype(np.uint8)
+    x[5:, 3] = 0
+    summed = (network.positions(x)[0] * (x > 0)[:, :, None]).sum(0)
+    assert np.allclose(network.totals(x), summed, atol=1e-4)
+
+
 def test_held_out_texts(spark):
     # Invented languages: words of different letters.
     chance, letters = np.random.default_rng(1), {"aa": "abcdefgh", "bb": "qrstuvwé"}
