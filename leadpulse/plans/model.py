@@ -13,6 +13,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from leadpulse.config import instant_lit
 from leadpulse.functions.ranking import global_row_number
@@ -85,6 +86,10 @@ def calibrate_isotonic(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def batch_name(now: datetime) -> str:
+    return now.strftime("%Y%m%dT%H%M%S%fZ")
+
+
 def score_batch(work: DataFrame, t: training.TrainedModel, version: str, now: datetime) -> DataFrame:
     """Score work-list rows at their target age; one batch stamped with ``now``."""
     advanced = worklist.advance_clock(work)
@@ -99,45 +104,59 @@ def score_batch(work: DataFrame, t: training.TrainedModel, version: str, now: da
         F.col("target_age_minutes").cast("double").alias("scored_at_age_minutes"),
         F.col("created_at").alias("lead_created_at"),
         instant_lit(now).alias("predicted_at"),
-        F.lit(now.strftime("%Y%m%dT%H%M%S%fZ")).alias("batch_id"),
+        F.lit(batch_name(now)).alias("batch_id"),
     )
 
 
+def stored_scores(spark: SparkSession, store: str, schema: T.StructType) -> DataFrame:
+    """Scores that runs have appended to the store; none before the first batch."""
+    path = os.path.join(store, "score_history")
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
 def score_leads(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """The batch a scoring run appends at the dataset clock: the active version's work list,
-    scored by the store's trained model (trained from these leads if the store is empty)."""
+    """A scoring run at the dataset clock under the active version; returns the batch it stored.
+
+    The store's trained model gives the scores (trained from these leads if the store is
+    empty). Another call at the same clock finds the batch complete, so it returns it as it is.
+    """
     d = LeadData(spark, data_dir)
+    store = store or default_store(spark, data_dir)
     version = active_model_version(d)
-    t = trained_model(spark, data_dir, store)
-    return score_batch(worklist_rows(d, version), t, version, d.now)
+    run_scoring(spark, data_dir, store, version=version)
+    batch = (F.col("batch_id") == batch_name(d.now)) & (F.col("model_version") == version)
+    return stored_scores(spark, store, d.score_history.schema).filter(batch).select(SCORE_COLUMNS)
 
 
-def run_scoring(spark: SparkSession, data_dir: str, store: str, now: datetime | None = None) -> int:
+def run_scoring(
+    spark: SparkSession, data_dir: str, store: str, now: datetime | None = None, version: str | None = None
+) -> int:
     """A scoring run: append one batch to the store's score history (one write job, so the
     batch lands whole or not at all), append a monitoring capture of the queue with the new
     scores (also when there are none) and record the run. Score ids continue those of the
-    history. Returns the number of leads scored."""
+    history. Scores carry ``version``, by default that of the trained model. A lead is scored
+    once in a batch, also if runs share a clock. Returns the number of leads scored."""
     d = LeadData(spark, data_dir)
     now = now or d.now
     t = trained_model(spark, data_dir, store)
-    history_path = os.path.join(store, "score_history")
+    version = version or t.version
 
     def all_scores() -> DataFrame:
-        if not path_exists(spark, history_path):
-            return d.score_history
-        return d.score_history.unionByName(spark.read.schema(d.score_history.schema).parquet(history_path))
+        return d.score_history.unionByName(stored_scores(spark, store, d.score_history.schema))
 
     def work():
         history = all_scores()
         cfg = d.queue_cfg
-        rows = worklist.score_worklist(d.lead_rows, history, now, t.version, cfg.horizon_hours, cfg.support_minutes)
-        batch = global_row_number(score_batch(rows, t, t.version, now), [F.col("lead_id").asc()], "score_id")
+        rows = worklist.score_worklist(d.lead_rows, history, now, version, cfg.horizon_hours, cfg.support_minutes)
+        rows = rows.join(history.filter(F.col("batch_id") == batch_name(now)).select("lead_id"), "lead_id", "left_anti")
+        batch = global_row_number(score_batch(rows, t, version, now), [F.col("lead_id").asc()], "score_id")
         n = batch.count()
         if n:
             last = history.agg(F.max("score_id")).first()[0] or 0
-            batch.withColumn("score_id", F.col("score_id") + last).write.mode("append").parquet(history_path)
+            batch = batch.withColumn("score_id", F.col("score_id") + last)
+            batch.write.mode("append").parquet(os.path.join(store, "score_history"))
         queue = d.queue(score_history=all_scores(), now=now)
-        active = spark.createDataFrame([(t.version,)], "model_version string")
+        active = spark.createDataFrame([(version,)], "model_version string")
         snap = queue_reports.monitoring_snapshot(queue, active, n).withColumn("captured_at", instant_lit(now))
         snap.write.mode("append").parquet(os.path.join(store, "monitor_snaps"))
         return n, n

@@ -128,3 +128,19 @@ def test_scoring_run_is_whole_and_rerun_scores_nothing(trained, spark, data_root
     assert spark.read.parquet(os.path.join(store, "monitor_snaps")).count() == 2
     runs = spark.read.parquet(os.path.join(store, "run_log"))
     assert runs.filter((F.col("job_name") == "predict") & (F.col("status") == "success")).count() == 2
+
+
+def test_score_leads_returns_the_batch_it_stored(trained, spark, data_root, store):
+    from leadpulse.plans.features import score_worklist
+    from leadpulse.plans.model import SCORE_COLUMNS, score_leads
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    history = os.path.join(store, "score_history")
+    known = spark.read.parquet(history).count() if os.path.exists(history) else 0
+    batch = score_leads(spark, data_dir, store)
+    wanted = {r.lead_id for r in score_worklist(spark, data_dir).select("lead_id").collect()}
+    rows = batch.collect()
+    assert batch.columns == SCORE_COLUMNS and len(rows) == len(wanted) and {r.lead_id for r in rows} == wanted
+    assert all(r.score == round(r.probability * 1000) for r in rows)
+    assert sorted(score_leads(spark, data_dir, store).collect()) == sorted(rows)
+    assert spark.read.parquet(history).count() == known + len(rows)
