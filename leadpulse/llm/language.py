@@ -21,6 +21,7 @@ STRETCH = 64
 HIDDEN = 12
 #: Labelled documents of each language, and stretches of each document, that are learned from.
 TRAINING_DOCUMENTS, TRAINING_STRETCHES = 400, 6
+SHARES = 64
 STEPS, BATCH, RATE = 250, 128, 0.02
 #: Stretches that are read at once.
 ROWS = 2048
@@ -162,9 +163,12 @@ def stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
 def train(labelled: DataFrame) -> tuple[ByteNetwork, list[str]]:
     """Fit a network on ``text, lang``: of each language the texts with the least hashes, and of
     each text stretches spread over its length."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     known = labelled.filter("lang is not null and text is not null")
-    chosen = known.select("doc_id", "lang").distinct().withColumn("_n", F.row_number().over(order)).filter(F.col("_n") <= TRAINING_DOCUMENTS)
+    chosen = known.select("doc_id", "lang").distinct()
+    # First within shares of each language, so that no task reads more than a bounded part of a common one.
+    for group in (["lang", F.pmod(F.hash("doc_id"), F.lit(SHARES))], ["lang"]):
+        order = Window.partitionBy(*group).orderBy(F.xxhash64("doc_id"), "doc_id")
+        chosen = chosen.withColumn("_n", F.row_number().over(order)).filter(F.col("_n") <= TRAINING_DOCUMENTS).drop("_n")
     size = STRETCH
     spread = F.transform(F.sequence(F.lit(0), F.lit(TRAINING_STRETCHES - 1)), lambda k: F.substring("text", (F.length("text") * k / TRAINING_STRETCHES).cast("int") + 1, F.lit(size)))
     rows = known.join(chosen.select("doc_id", "lang"), ["doc_id", "lang"]).select("lang", spread.alias("parts")).collect()
