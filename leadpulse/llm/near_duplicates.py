@@ -9,6 +9,8 @@
    compared too, in blocks: MinHash values reject pairs far below the threshold, full sets
    decide the others, and only links leave the task. So every candidate pair is compared or in
    one component.
+5. Links are counted within each component, on the full sets of all its pairs. Blocks of pairs
+   return a count for each member, so the table grows with the members and not with the links.
 """
 
 from __future__ import annotations
@@ -30,7 +32,7 @@ SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 RECALL = 0.999
 MAX_HASHES = 144
-#: About so many members of a band group are listed in one row.
+#: About so many members of a band group or component are listed in one row.
 CHUNK = 200
 #: A pair is compared on full sets unless the share of equal MinHash values is so many standard
 #: errors below the threshold: one link in 4,000 would be missed if all were just at it.
@@ -182,6 +184,59 @@ def links_across(blocks: DataFrame, threshold: float) -> DataFrame:
     return blocks.mapInArrow(compare, "a binary, b binary")
 
 
+def linked_places(grams: list[np.ndarray], others: list[np.ndarray], threshold: float) -> Iterator[np.ndarray]:
+    """For each set of ``grams`` the places of the ``others`` with at least the given similarity."""
+    order = np.argsort([len(g) for g in others], kind="stable")
+    size = np.array([len(others[k]) for k in order])
+    first = np.concatenate([[0], np.cumsum(size)])
+    known, codes = np.unique(np.concatenate([others[k] for k in order]), return_inverse=True)
+    held = np.zeros(len(known), bool)
+    for own in grams:
+        # Sets of a size that allows the similarity stand together.
+        fit = np.flatnonzero(np.minimum(size, len(own)) >= threshold * np.maximum(size, len(own)))
+        if not len(fit):
+            yield fit
+            continue
+        a, b = fit[0], fit[-1] + 1
+        at = np.minimum(np.searchsorted(known, own), len(known) - 1)
+        at = at[known[at] == own]
+        held[at] = True
+        common = np.add.reduceat(held[codes[first[a] : first[b]]], first[a:b] - first[a], dtype=np.int64)
+        held[at] = False
+        yield order[a:b][common >= threshold * (len(own) + size[a:b] - common)]
+
+
+def count_links(described: DataFrame, threshold: float) -> DataFrame:
+    """``node, n_links``: documents with other words that are linked to each node, from the
+    ``node, component, n_copies, grams`` of all members of components."""
+    sizes = described.groupBy("component").agg(F.ceil(F.count("*") / CHUNK).cast("int").alias("chunks"))
+    chunk = F.pmod(F.hash("node"), "chunks").alias("chunk")
+    lists = described.join(sizes, "component").groupBy("component", "chunks", chunk).agg(F.collect_list(F.struct("node", "n_copies", "grams")).alias("members"))
+    other = lists.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+    blocks = other.groupBy("component", F.least("chunk", "other").alias("one"), F.greatest("chunk", "other").alias("two")).agg(F.collect_list("members").alias("lists"))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                sides = []
+                same = batch.column("one")[row].as_py() == batch.column("two")[row].as_py()
+                for members in batch.column("lists")[row].values:
+                    node, copies, grams = members.values.flatten()
+                    sides.append((node, copies.to_numpy(), np.split(grams.flatten().to_numpy(), np.cumsum(grams.value_lengths().to_numpy())[:-1])))
+                x, y = sides[0], sides[-1]
+                if not same and len(sides) == 1:  # the other part of the component is empty
+                    continue
+                mine, theirs = np.zeros(len(x[0]), np.int64), np.zeros(len(y[0]), np.int64)
+                for i, near in enumerate(linked_places(x[2], y[2], threshold)):
+                    mine[i] = y[1][near].sum()
+                    theirs[near] += x[1][i]
+                found = [(x[0], mine - x[1])] if same else [(x[0], mine), (y[0], theirs)]
+                for node, n in found:
+                    yield pa.RecordBatch.from_arrays([node, pa.array(n)], names=["node", "n_links"])
+
+    return blocks.select("one", "two", "lists").mapInArrow(count, "node binary, n_links long").groupBy("node").agg(F.sum("n_links").alias("n_links"))
+
+
 def near_duplicate_classes(
     docs: DataFrame, threshold: float = THRESHOLD, recall: float = RECALL, size: int = SHINGLE_WORDS
 ) -> DataFrame:
@@ -189,10 +244,10 @@ def near_duplicate_classes(
 
     ``class_id`` is the least doc_id of the documents that links join, directly or through
     others. ``n_copies`` is the number of documents with exactly these words, and ``n_links``
-    the number of documents with other words for which a link to this one was verified; within
-    a class not every pair is compared. Documents without words are classes of their own, and
-    rows without a doc_id are left out. Rows that share a doc_id are one document, and link
-    whatever any of them links.
+    the number of documents with other words that are linked to this one. Documents without
+    words are classes of their own, and rows without a doc_id are left out. Rows that share a
+    doc_id are one document, and link whatever any of them links; ``n_links`` then counts each
+    pair of different texts.
     """
     bands, rows = banding(threshold, recall)
     signed = stored(signatures(docs, bands, rows, size), "signatures")
@@ -225,14 +280,16 @@ def near_duplicate_classes(
     more = links_across(left.join(right, "band").filter("one <= two").select("band", "one", "two", "x", "y"), threshold)
     more = stored(more, "links")
 
+    copies = stored(members.groupBy("node").agg(F.count("*").alias("n_copies")), "copies")
+    joined = stored(components(links.union(more)), "components")
+    linked = count_links(joined.join(copies, "node").join(sets, "node"), threshold)
+
     # Documents with several texts (repeated ids) tie these texts' nodes together.
     tied = members.join(members.groupBy("doc_id").agg(F.min("node").alias("a"), F.count("*").alias("n")).filter("n > 1"), "doc_id")
-    links = links.union(more)
-    joined = stored(components(links.union(tied.select("a", F.col("node").alias("b")))), "components")
+    tied = stored(tied.select("a", F.col("node").alias("b")), "tied")
+    if not tied.isEmpty():
+        joined = stored(components(joined.select(F.col("component").alias("a"), F.col("node").alias("b")).union(tied)), "components")
 
-    copies = members.groupBy("node").agg(F.count("*").alias("n_copies"))
-    ends = links.union(links.select("b", "a"))
-    linked = ends.join(copies.select(F.col("node").alias("b"), "n_copies"), "b").groupBy(F.col("a").alias("node")).agg(F.sum("n_copies").alias("n_links"))
     nodes = stored(
         classes.select("node", "first_doc").join(copies, "node").join(linked, "node", "left").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node")),
         "nodes",

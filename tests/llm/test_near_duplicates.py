@@ -58,6 +58,19 @@ def test_classes_equal_all_pairs(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({r.class_id for r in got.values()})
 
 
+def test_links_equal_all_pairs(spark):
+    chance = random.Random(6)
+    w = [f"w{i}" for i in range(400)]
+    # Made-up near copies, more than one block of them, some too far apart for a link.
+    rows = [(i, " ".join(x if chance.random() > 0.01 * (i % 3) else f"new{i}" for x in w)) for i in range(330)]
+    rows += [(1000 + i, rows[i][1].upper()) for i in range(20)]
+    sets = {i: grams(t) for i, t in rows}
+    links = {i: sum(a != b and len(a & b) >= 0.8 * len(a | b) for b in sets.values()) for i, a in sets.items()}
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: r.n_links for r in nd.near_duplicate_classes(docs).collect()} == links
+    assert len(set(links.values())) > 10
+
+
 def test_repeated_and_missing_ids(spark):
     a, b = "a b c d e f g", "h i j k l m n"
     docs = spark.createDataFrame([(1, a), (1, a), (2, a), (3, b), (3, a), (None, a), (4, b)], "doc_id long, text string")
