@@ -45,7 +45,7 @@ def minimisers(groups: np.ndarray, spread: int) -> np.ndarray:
 
 
 def sparse_suffixes(docs: DataFrame, size: int = PASSAGE_WORDS) -> DataFrame:
-    """``doc_id, at, start, further, before``: kept suffixes, by word position, with hashes of
+    """``doc_id, text_key, at, start, further, before``: kept suffixes, by word position, with hashes of
     their first words, of the next ones and of those before."""
     begin = size - SPREAD
 
@@ -64,11 +64,11 @@ def sparse_suffixes(docs: DataFrame, size: int = PASSAGE_WORDS) -> DataFrame:
                     inside = (start >= w.first[text[at]]) & (start + n <= w.first[text[at] + 1])
                     columns.append(np.where(inside, h[np.clip(start, 0, len(h) - 1)], np.uint64(0)))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(i, j - i).take(pa.array(text[at])), pa.array((at - w.first[text[at]]).astype(np.int32)), *(pa.array(c.view(np.int64)) for c in columns)],
-                    names=["doc_id", "at", "start", "further", "before"],
+                    [*(batch.column(c).slice(i, j - i).take(pa.array(text[at])) for c in ("doc_id", "text_key")), pa.array((at - w.first[text[at]]).astype(np.int32)), *(pa.array(c.view(np.int64)) for c in columns)],
+                    names=["doc_id", "text_key", "at", "start", "further", "before"],
                 )
 
-    return docs.select("doc_id", "text").mapInArrow(keep, "doc_id long, at int, start long, further long, before long")
+    return docs.select("doc_id", "text_key", "text").mapInArrow(keep, "doc_id long, text_key long, at int, start long, further long, before long")
 
 
 def extend(a: np.ndarray, b: np.ndarray, seeds: list[tuple[int, int]], size: int) -> list[tuple[int, int, int]]:
@@ -97,22 +97,23 @@ def repeated_passages(docs: DataFrame, size: int = PASSAGE_WORDS) -> DataFrame:
 
     Every document but the first in sort order names a neighbour for each passage, so a passage
     in n documents takes about n rows. Words are compared without case and punctuation. Null and
-    short texts have none; rows without a doc_id are left out, and of rows that share one the
-    text that sorts first is read.
+    short texts have none; rows without a doc_id are left out. Of rows that share one every
+    different text is read, and a place counts the words of its own text.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("doc_id is not null and text is not null")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text").filter("doc_id is not null and text is not null")
     suffixes = stored(sparse_suffixes(texts, size), "suffixes")
     often = suffixes.groupBy("start").agg(F.min("doc_id").alias("x"), F.max("doc_id").alias("y")).filter("x != y").select("start")
-    order = Window.partitionBy("start").orderBy("further", "before", "doc_id", "at")
+    order = Window.partitionBy("start").orderBy("further", "before", "doc_id", "text_key", "at")
     neighbours = suffixes.join(often, "start", "left_semi").select(
-        "doc_id", "at", F.lag("doc_id").over(order).alias("other_doc_id"), F.lag("at").over(order).alias("other")
+        "doc_id", "text_key", "at", *(F.lag(c).over(order).alias(other) for c, other in (("doc_id", "other_doc_id"), ("text_key", "other_key"), ("at", "other")))
     )
-    seeds = neighbours.filter("doc_id != other_doc_id").groupBy("doc_id", "other_doc_id").agg(F.collect_set(F.struct("at", "other")).alias("seeds"))
+    seeds = neighbours.filter("doc_id != other_doc_id").groupBy("doc_id", "text_key", "other_doc_id", "other_key").agg(F.collect_set(F.struct("at", "other")).alias("seeds"))
     seeds = stored(seeds, "seeds")
-    needed = seeds.select("doc_id").union(seeds.select("other_doc_id")).distinct()
+    needed = seeds.select("doc_id", "text_key").union(seeds.select("other_doc_id", "other_key")).distinct()
     # The ids grow with the documents, so they are never broadcast.
-    read = stored(texts.join(needed.hint("merge"), "doc_id", "left_semi").groupBy("doc_id").agg(F.min("text").alias("text")), "texts")
-    both = seeds.hint("merge").join(read, "doc_id").join(read.select(F.col("doc_id").alias("other_doc_id"), F.col("text").alias("other_text")), "other_doc_id")
+    read = stored(texts.join(needed.hint("merge"), ["doc_id", "text_key"], "left_semi").groupBy("doc_id", "text_key").agg(F.min("text").alias("text")), "texts")
+    others = read.toDF("other_doc_id", "other_key", "other_text")
+    both = seeds.hint("merge").join(read, ["doc_id", "text_key"]).join(others, ["other_doc_id", "other_key"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -22,6 +22,16 @@ def test_planted_passages_are_found_exactly(spark):
     assert passages.repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_every_text_of_a_repeated_id_is_read(spark):
+    chance = random.Random(9)
+    new = lambda n: [f"u{chance.randrange(5000)}" for _ in range(n)]
+    one, two = new(60), new(70)  # invented passages, each in another text of document 1
+    rows = [(1, " ".join(["a", *one])), (1, " ".join(["b", *new(200), *two])), (2, " ".join(["c", *one])), (3, " ".join(["d", *two]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {(*sorted((r.doc_id, r.other_doc_id)), r.n_words) for r in passages.repeated_passages(docs).collect()}
+    assert got == {(1, 2, 60), (1, 3, 70)}
+
+
 def test_minimisers_cover_every_stretch():
     values = np.random.default_rng(1).integers(0, 1 << 63, 3000).astype(np.uint64)
     values[100:400] = 5
