@@ -1,10 +1,15 @@
 """Passages that repeat across documents, found with a sparse suffix array over words.
 
 Only suffixes at minimisers are kept: in every ``SPREAD`` consecutive word groups the one of
-least hash, so two copies of a passage keep the same positions. Suffixes are grouped by their
-first words and sorted within a group by the words further on and before; neighbours in that
-order share most. Each suffix is compared with its neighbour, and a match is extended word by
-word to the left and to the right.
+least hash, so two copies of a passage keep the same positions. Every window of ``PASSAGE_WORDS``
+words lies around such a position, and suffixes that start alike show where windows can repeat.
+
+1. Suffixes whose whole surroundings repeat in another document share all windows there.
+2. Around the others each window gets a key, and equal keys name a document to compare with.
+
+Both take the least or greatest place of each key from an aggregate, so a passage that stands in
+very many documents is never read in order by one task. A match is then extended word by word to
+the left and to the right.
 """
 
 from __future__ import annotations
@@ -13,17 +18,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadpulse.llm.scratch import stored
-from leadpulse.llm.textarrays import slices, windows, words
+from leadpulse.llm.textarrays import hash_ranges, slices, windows, words
 from leadpulse.sources.tables import read_table
 
 PASSAGE_WORDS = 50
 GROUP_WORDS = 6
 SPREAD = 24
 
+_PLACE = ["doc_id", "text_key", "at"]
+
 _FOUND = "doc_id long, first_word long, n_words long, other_doc_id long, other_first_word long"
 
 
@@ -45,8 +52,8 @@ def minimisers(groups: np.ndarray, spread: int) -> np.ndarray:
 
 
 def sparse_suffixes(docs: DataFrame, size: int = PASSAGE_WORDS) -> DataFrame:
-    """``doc_id, text_key, at, start, further, before``: kept suffixes, by word position, with hashes of
-    their first words, of the next ones and of those before."""
+    """``doc_id, text_key, at, start, around``: kept suffixes, by word position, with hashes of
+    their first words and of all words that a window around them can hold."""
     begin = size - SPREAD
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,24 +65,72 @@ def sparse_suffixes(docs: DataFrame, size: int = PASSAGE_WORDS) -> DataFrame:
                 text = w.text_of()
                 at = minimisers(windows(w.hash, GROUP_WORDS), SPREAD)
                 at = at[at + begin <= w.first[text[at] + 1]]  # the first words lie in one text
-                columns = [windows(w.hash, begin)[at]]
-                for n, start in ((size, at), (SPREAD // 2, at - SPREAD // 2)):
-                    h = windows(w.hash, n)
-                    inside = (start >= w.first[text[at]]) & (start + n <= w.first[text[at] + 1])
-                    columns.append(np.where(inside, h[np.clip(start, 0, len(h) - 1)], np.uint64(0)))
+                first, last = np.maximum(at - SPREAD + 1, w.first[text[at]]), np.minimum(at + size, w.first[text[at] + 1])
+                # Where a text ends sooner, its copies must have as many words before the suffix.
+                around = hash_ranges(w.hash, first, last) ^ (at - first).astype(np.uint64)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        *(batch.column(c).slice(i, j - i).take(pa.array(text[at])) for c in ("doc_id", "text_key")),
+                        pa.array((at - w.first[text[at]]).astype(np.int32)),
+                        *(pa.array(c.view(np.int64)) for c in (windows(w.hash, begin)[at], around)),
+                    ],
+                    names=["doc_id", "text_key", "at", "start", "around"],
+                )
+
+    return docs.select("doc_id", "text_key", "text").mapInArrow(keep, "doc_id long, text_key long, at int, start long, around long")
+
+
+def windows_around(texts: DataFrame, size: int) -> DataFrame:
+    """``doc_id, text_key, at, window``: place and hash of each window of ``size`` words that
+    holds one of the text's ``places`` among its first ``SPREAD`` words."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, j, data, offsets in slices(batch.column("text")):
+                w = words(data, offsets)
+                places = batch.column("places").slice(i, j - i)
+                text = np.repeat(np.arange(j - i), places.value_lengths().to_numpy())
+                near = (places.flatten().to_numpy()[:, None] - np.arange(SPREAD)).ravel()
+                text = np.repeat(text, SPREAD)
+                inside = (near >= 0) & (near + size <= w.counts()[text])
+                at = np.unique(near[inside] + w.first[text[inside]])
+                text = w.text_of()[at]
                 yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(c).slice(i, j - i).take(pa.array(text[at])) for c in ("doc_id", "text_key")), pa.array((at - w.first[text[at]]).astype(np.int32)), *(pa.array(c.view(np.int64)) for c in columns)],
-                    names=["doc_id", "text_key", "at", "start", "further", "before"],
+                    [
+                        *(batch.column(c).slice(i, j - i).take(pa.array(text)) for c in ("doc_id", "text_key")),
+                        pa.array((at - w.first[text]).astype(np.int32)),
+                        pa.array((windows(w.hash, size)[at] if len(at) else np.zeros(0, np.uint64)).view(np.int64)),
+                    ],
+                    names=["doc_id", "text_key", "at", "window"],
                 )
 
-    return docs.select("doc_id", "text_key", "text").mapInArrow(keep, "doc_id long, text_key long, at int, start long, further long, before long")
+    return texts.select("doc_id", "text_key", "text", "places").mapInArrow(cut, "doc_id long, text_key long, at int, window long")
+
+
+def ends(places: DataFrame, key: str) -> DataFrame:
+    """First places, ``x`` and ``y``, in the least and the greatest document of each key that
+    several documents have."""
+    last = F.max(F.struct("doc_id", "text_key", (-F.col("at")).alias("at")))
+    found = places.groupBy(key).agg(F.min(F.struct(*_PLACE)).alias("x"), last.alias("y")).filter("x.doc_id != y.doc_id")
+    return found.withColumn("y", F.struct("y.doc_id", "y.text_key", (-F.col("y.at")).alias("at")))
 
 
-def extend(a: np.ndarray, b: np.ndarray, seeds: list[tuple[int, int]], size: int) -> list[tuple[int, int, int]]:
-    """(start in a, start in b, words) of the maximal matches around the seeds, if long enough."""
-    found, done = [], {}
-    for p, q in sorted(seeds):
-        if p < done.get(p - q, -1):
+def with_other(places: DataFrame, before: int) -> DataFrame:
+    """Places with the one of their key's ``ends`` that is in another document. Each stands for
+    the windows that start there or up to ``before`` words sooner."""
+    other = F.when(F.col("doc_id") == F.col("x.doc_id"), F.col("y")).otherwise(F.col("x"))
+    return places.select(*_PLACE, other.alias("_o")).select(*_PLACE, F.col("_o.doc_id").alias("other_doc_id"), F.col("_o.text_key").alias("other_key"), F.col("_o.at").alias("other"), F.lit(before).alias("before"))
+
+
+def extend(a: np.ndarray, b: np.ndarray, seeds: list[tuple[int, int, int]], size: int) -> list[tuple[int, int, int]]:
+    """(start in a, start in b, words) of the maximal matches around the seeds, if long enough.
+
+    A seed (place in a, place in b, words before) is passed over if one match holds all windows
+    that it stands for, as in texts that repeat a few words over and over.
+    """
+    found, done, begin, end = [], {}, 0, 0
+    for p, q, before in sorted(seeds):
+        if p < done.get(p - q, -1) or begin <= max(0, p - before) and min(len(a), p + size) <= end:
             continue
         n, m = min(len(a) - p, len(b) - q), min(p, q)
         right = _run(a[p : p + n] == b[q : q + n])
@@ -83,7 +138,14 @@ def extend(a: np.ndarray, b: np.ndarray, seeds: list[tuple[int, int]], size: int
         done[p - q] = p + right
         if left + right >= size:
             found.append((p - left, q - left, left + right))
-    return found
+            if p + right > end:
+                begin, end = p - left, p + right
+    kept, end = [], 0
+    for p, q, n in sorted(found, key=lambda m: (m[0], -m[2])):  # without those inside another
+        if p + n > end:
+            kept.append((p, q, n))
+            end = p + n
+    return kept
 
 
 def _run(equal: np.ndarray) -> int:
@@ -95,19 +157,27 @@ def repeated_passages(docs: DataFrame, size: int = PASSAGE_WORDS) -> DataFrame:
     """``doc_id, first_word, n_words, other_doc_id, other_first_word``: passages of at least
     ``size`` words that also stand in another document, with one place of that copy.
 
-    Every document but the first in sort order names a neighbour for each passage, so a passage
-    in n documents takes about n rows. Words are compared without case and punctuation. Null and
+    Every document names another one for each passage, so a passage in n documents takes about n
+    rows. Words are compared without case and punctuation. Null and
     short texts have none; rows without a doc_id are left out. Of rows that share one every
     different text is read, and a place counts the words of its own text.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text").filter("doc_id is not null and text is not null")
     suffixes = stored(sparse_suffixes(texts, size), "suffixes")
-    often = suffixes.groupBy("start").agg(F.min("doc_id").alias("x"), F.max("doc_id").alias("y")).filter("x != y").select("start")
-    order = Window.partitionBy("start").orderBy("further", "before", "doc_id", "text_key", "at")
-    neighbours = suffixes.join(often, "start", "left_semi").select(
-        "doc_id", "text_key", "at", *(F.lag(c).over(order).alias(other) for c, other in (("doc_id", "other_doc_id"), ("text_key", "other_key"), ("at", "other")))
+    often = suffixes.groupBy("start").agg(
+        F.min("doc_id").alias("x"), F.max("doc_id").alias("y"), (F.min("around") != F.max("around")).alias("differ")
     )
-    seeds = neighbours.filter("doc_id != other_doc_id").groupBy("doc_id", "text_key", "other_doc_id", "other_key").agg(F.collect_set(F.struct("at", "other")).alias("seeds"))
+    repeated = suffixes.join(often.filter("x != y").select("start", "differ"), "start")
+    repeated = stored(repeated.select(*_PLACE, "around", "differ"), "repeated")
+    repeated = stored(repeated.join(ends(repeated, "around"), "around", "left"), "surroundings")
+    # Of equal surroundings two documents stand for all.
+    place = F.struct(*_PLACE)
+    open_ = repeated.filter("differ").filter(F.col("x").isNull() | (place == F.col("x")) | (place == F.col("y")))
+    places = open_.groupBy("doc_id", "text_key").agg(F.collect_set("at").alias("places"))
+    once = texts.dropDuplicates(["doc_id", "text_key"])
+    keyed = stored(windows_around(once.join(places.hint("merge"), ["doc_id", "text_key"]), size), "windows")
+    found = with_other(repeated.filter("x is not null"), SPREAD - 1).union(with_other(keyed.join(ends(keyed, "window"), "window"), 0))
+    seeds = found.groupBy("doc_id", "text_key", "other_doc_id", "other_key").agg(F.collect_set(F.struct("at", "other", "before")).alias("seeds"))
     seeds = stored(seeds, "seeds")
     needed = seeds.select("doc_id", "text_key").union(seeds.select("other_doc_id", "other_key")).distinct()
     # The ids grow with the documents, so they are never broadcast.
@@ -120,7 +190,7 @@ def repeated_passages(docs: DataFrame, size: int = PASSAGE_WORDS) -> DataFrame:
             rows = []
             for k in range(batch.num_rows):
                 one, two = (_hashes(batch.column(c).slice(k, 1)) for c in ("text", "other_text"))
-                pairs = [(s["at"], s["other"]) for s in batch.column("seeds")[k].as_py()]
+                pairs = [(s["at"], s["other"], s["before"]) for s in batch.column("seeds")[k].as_py()]
                 ids = batch.column("doc_id")[k].as_py(), batch.column("other_doc_id")[k].as_py()
                 rows += [(ids[0], p, n, ids[1], q) for p, q, n in extend(one, two, pairs, size)]
             columns = np.array(rows, np.int64).reshape(-1, 5).T

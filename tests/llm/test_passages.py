@@ -22,6 +22,29 @@ def test_planted_passages_are_found_exactly(spark):
     assert passages.repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_passages_of_which_many_documents_hold_a_part(spark):
+    chance = random.Random(10)
+    new = lambda n: [f"t{chance.randrange(9000)}" for _ in range(n)]
+    rows, whole = [], set()
+    for i in range(20):  # invented texts: 49 words stand in 30 of them, 56 words in two more
+        passage = new(56)
+        for k in range(32):
+            cut = chance.randint(0, 7)
+            part = passage if k < 2 else passage[cut : cut + 49]
+            rows.append((100 * i + k, " ".join([*new(30), *part, *new(30)])))
+        whole |= {(100 * i, 100 * i + 1, 56), (100 * i + 1, 100 * i, 56)}
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {(r.doc_id, r.other_doc_id, r.n_words) for r in passages.repeated_passages(docs).collect()} == whole
+
+
+def test_periodic_texts_take_few_rows(spark):
+    docs = spark.createDataFrame([(1, "a b " * 200), (2, "a b " * 150)], "doc_id long, text string")
+    got = passages.repeated_passages(docs).collect()
+    for doc, n in ((1, 400), (2, 300)):
+        spans = [(r.first_word, r.first_word + r.n_words) for r in got if r.doc_id == doc]
+        assert all(any(a <= p and p + 50 <= b for a, b in spans) for p in range(n - 49)) and len(spans) < 10
+
+
 def test_every_text_of_a_repeated_id_is_read(spark):
     chance = random.Random(9)
     new = lambda n: [f"u{chance.randrange(5000)}" for _ in range(n)]
