@@ -1,10 +1,11 @@
 """Toxicity by a weighted grammar of clauses.
 
 Labelled documents teach which words and word beginnings are insults, and how strong they are.
-A finite-state machine then reads each clause that holds one: negation, reported speech,
-targets and threats change its state, and each insult is written out with the state in which it
-was met. A document's score is a logistic function of what its clauses wrote, so the same word
-counts differently when it is denied, quoted or aimed at somebody.
+A finite-state machine then reads each clause that holds one or a word of threat: negation,
+reported speech, targets and threats change its state, and each insult is written out with the
+state in which it was met. A threat counts without an insult too. A document's score is a logistic
+function of what its clauses wrote, so the same word counts differently when it is denied, quoted
+or aimed at somebody.
 """
 
 from __future__ import annotations
@@ -37,6 +38,9 @@ REPORT = "said says called wrote quoted sagte nannte schrieb dit écrit appelé
 TARGET = "you your they he she du dein ihr sie tu vous ton ils tú usted ustedes ellos"
 THREAT = "kill hurt destroy burn shoot töten verletzen zerstören tuer détruire brûler matar destruir quemar"
 
+#: Score of a document with one threat and no insult, if no labelled document shows how threats count.
+THREAT_SCORE = 0.9
+
 KINDS = ["plain", "aimed", "denied", "reported", "threat"]
 _CLAUSE_ENDS = np.isin(np.arange(256), list(b".!?;:\n"))
 #: Words for which a negation holds.
@@ -101,6 +105,7 @@ def clause_weights(docs: DataFrame, lexicon: dict[int, float], columns: list[str
     classes = {x.encode(): kind for kind, listed in (("negation", NEGATION), ("report", REPORT), ("target", TARGET), ("threat", THREAT)) for x in listed.split()}
     keys = np.sort(np.fromiter(lexicon, np.int64, len(lexicon)))
     values = np.array([lexicon[int(k)] for k in keys])
+    threats = next(words(data, offsets).hash for _, _, data, offsets in slices(pa.array([THREAT])))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -113,7 +118,7 @@ def clause_weights(docs: DataFrame, lexicon: dict[int, float], columns: list[str
                         place = np.minimum(np.searchsorted(keys, h), len(keys) - 1)
                         hit = keys[place] == h  # each word is there once
                         weight[at[hit]] = np.maximum(weight[at[hit]], values[place[hit]])
-                if len(found := np.flatnonzero(weight)):
+                if len(found := np.flatnonzero((weight > 0) | np.isin(w.hash, threats))):
                     text, ends = w.text_of(), np.concatenate([[0], np.cumsum(_CLAUSE_ENDS[data])])
                     clause = ends[w.start] + text  # grows with each clause and text
                     for c in np.unique(clause[found]).tolist():
@@ -133,7 +138,7 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
 
     ``labelled`` (doc_id, toxic) names the documents to learn from, of which the ones with the
     least hash of their ids are used. Only texts count for a score. Null and empty texts score
-    like a text without insults; without both kinds of labels all scores are 0.5.
+    like a text without insults and threats; without both kinds of labels all scores are 0.5.
     """
     order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
     known = labelled.filter("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic")).dropDuplicates(["doc_id"])
@@ -143,7 +148,10 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     rows = clause_weights(sample, lexicon, ["toxic"]).collect()
     fitted = np.zeros(len(KINDS) + 1)
     if len({r["toxic"] for r in rows}) == 2:
-        fitted = fit_logistic(np.array([r["weights"] for r in rows]), np.array([float(r["toxic"]) for r in rows]), ridge=0.1)
+        written, threat = np.array([r["weights"] for r in rows]), KINDS.index("threat")
+        fitted = fit_logistic(written, np.array([float(r["toxic"]) for r in rows]), ridge=0.1)
+        if not written[:, threat].any():
+            fitted[threat] = max(0.0, np.log(THREAT_SCORE / (1 - THREAT_SCORE)) - fitted[-1]) / np.log1p(1.0)
     *weights, bias = map(float, fitted)
     log_odds = sum((F.col("weights")[k] * x for k, x in enumerate(weights)), F.lit(bias))
     score = 1 / (1 + F.exp(-log_odds))

@@ -23,10 +23,12 @@ def test_held_out_documents(spark):
                 w.insert(chance.randrange(40), chance.choice(insults))
         rows.append((i, " ".join(w) + "."))
         labels.append((i, int(i % 4 == 0)))
-    docs = spark.createDataFrame([*rows, (900, None), (901, "")], "doc_id long, text string")
+    threats = [(902, "I will kill you."), (903, "I will not kill you."), (904, "Good day. Ich will dich töten, du!")]  # made up
+    docs = spark.createDataFrame([*rows, (900, None), (901, ""), *threats], "doc_id long, text string")
     known = spark.createDataFrame(labels[:300], "doc_id long, toxic int")
     got = {r.doc_id: r for r in toxicity.score_toxicity(docs, known).collect()}
     assert all(got[i].predicted == int(i % 4 == 0) for i in range(300, 500))
-    assert got[900].predicted == got[901].predicted == 0
+    assert got[900].predicted == got[901].predicted == got[903].predicted == 0
+    assert got[902].predicted == got[904].predicted == 1
     assert {r.score for r in toxicity.score_toxicity(docs, known.limit(0)).collect()} == {0.5}
     assert toxicity.score_toxicity(docs.limit(0), known).count() == 0
