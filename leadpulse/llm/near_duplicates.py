@@ -217,6 +217,7 @@ def count_links(described: DataFrame, threshold: float) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            found = [(pa.array([], pa.binary()), np.zeros(0, np.int64))]
             for row in range(batch.num_rows):
                 sides = []
                 same = batch.column("one")[row].as_py() == batch.column("two")[row].as_py()
@@ -230,9 +231,9 @@ def count_links(described: DataFrame, threshold: float) -> DataFrame:
                 for i, near in enumerate(linked_places(x[2], y[2], threshold)):
                     mine[i] = y[1][near].sum()
                     theirs[near] += x[1][i]
-                found = [(x[0], mine - x[1])] if same else [(x[0], mine), (y[0], theirs)]
-                for node, n in found:
-                    yield pa.RecordBatch.from_arrays([node, pa.array(n)], names=["node", "n_links"])
+                found += [(x[0], mine - x[1])] if same else [(x[0], mine), (y[0], theirs)]
+            nodes, links = zip(*found, strict=True)
+            yield pa.RecordBatch.from_arrays([pa.concat_arrays(nodes), pa.array(np.concatenate(links))], names=["node", "n_links"])
 
     return blocks.select("one", "two", "lists").mapInArrow(count, "node binary, n_links long").groupBy("node").agg(F.sum("n_links").alias("n_links"))
 
