@@ -17,7 +17,7 @@ from leadpulse.functions.quantiles import exact_median
 from leadpulse.schema import LEAD_COLUMNS, LEAD_VALUE_COLUMNS
 
 
-def newest_per_key(df: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:
+def newest_per_key(df: DataFrame, key: str | list[str], order: Sequence[Column]) -> DataFrame:
     """One row per ``key``: the first row under ``order`` (a total order within the key)."""
     w = Window.partitionBy(key).orderBy(*order)
     return df.withColumn("_lp_rn", F.row_number().over(w)).filter("_lp_rn = 1").drop("_lp_rn")

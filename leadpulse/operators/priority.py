@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadpulse.config import QueueConfig, instant_lit
@@ -56,9 +56,11 @@ def recent_lead_rows(lead_rows: DataFrame, lower: datetime) -> DataFrame:
     return lead_rows.filter(F.col("created_at") >= instant_lit(lower))
 
 
-def decorate(latest: DataFrame, now: datetime, cfg: QueueConfig) -> DataFrame:
-    """Per-row queue expressions on latest_prediction rows; horizon filter applied."""
-    now_c = instant_lit(now)
+def decorate(latest: DataFrame, now: datetime | Column, cfg: QueueConfig) -> DataFrame:
+    """Per-row queue expressions on latest_prediction rows; horizon filter applied.
+
+    ``now`` may be a column, for rows of many moments."""
+    now_c = now if isinstance(now, Column) else instant_lit(now)
     age = total_age_minutes(F.col("minutes_since_abandonment"), F.col("lead_created_at"), now_c)
     out = latest.withColumn("current_age_minutes", age).filter(
         F.col("current_age_minutes") <= F.lit(cfg.horizon_minutes)
@@ -82,6 +84,13 @@ def decorate(latest: DataFrame, now: datetime, cfg: QueueConfig) -> DataFrame:
     return out
 
 
+def tier_of(percent_rank: Column, cfg: QueueConfig) -> Column:
+    tier = F.lit(cfg.bottom_tier)
+    for name, cut in reversed(cfg.tiers):
+        tier = F.when(percent_rank >= F.lit(cut), F.lit(name)).otherwise(tier)
+    return tier
+
+
 def rank_queue(decorated: DataFrame, cfg: QueueConfig, num_partitions: int | None = None) -> DataFrame:
     """priority_rank (EV desc, nulls first, lead_id asc) and tier by percent rank of EV.
 
@@ -96,10 +105,7 @@ def rank_queue(decorated: DataFrame, cfg: QueueConfig, num_partitions: int | Non
     pr = F.when(F.col("_n") <= 1, F.lit(0.0)).otherwise(
         (F.col("_n") - F.col("_tie_last")) / (F.col("_n") - F.lit(1))
     )
-    tier = F.lit(cfg.bottom_tier)
-    for name, cut in reversed(cfg.tiers):
-        tier = F.when(F.col("_pr") >= F.lit(cut), F.lit(name)).otherwise(tier)
-    return with_n.withColumn("_pr", pr).withColumn("priority_tier", tier).select(*QUEUE_COLUMNS)
+    return with_n.withColumn("priority_tier", tier_of(pr, cfg)).select(*QUEUE_COLUMNS)
 
 
 def current_priority(

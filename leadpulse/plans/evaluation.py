@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadpulse.operators import metrics, split
-from leadpulse.operators.curate import latest_prediction
+from leadpulse.functions.isotonic import isotonic_fit
+from leadpulse.operators import metrics, registry, split
+from leadpulse.operators.curate import latest_prediction, newest_scores
 from leadpulse.plans.context import LeadData
 
 
@@ -87,3 +88,18 @@ def evaluation_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
         holdout, "lead_id", "left_semi"
     )
     return metrics.evaluation_bundle(scored)
+
+
+def recalibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each probability that the active model has stored, the purchase rate it now stands for.
+
+    The newest scores of leads with a final outcome are refitted by a never-falling step
+    function, so the ranking stays as it is. Without an active version there are no rows.
+    """
+    d = LeadData(spark, data_dir)
+    active = registry.active_version(d.table("model_registry")).select(F.col("version").alias("model_version"))
+    scores = newest_scores(d.score_history.join(F.broadcast(active), "model_version", "left_semi"))
+    known = scores.join(training_rows(d).select("lead_id", "completed_purchase"), "lead_id")
+    return isotonic_fit(known, "probability", "completed_purchase").select(
+        "probability", F.col("n").alias("leads"), "observed", F.col("fitted").alias("recalibrated")
+    )

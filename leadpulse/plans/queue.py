@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadpulse.config import QueueConfig, instant_lit
-from leadpulse.operators import analytics, curate, queue_reports, registry
+from leadpulse.operators import analytics, backtest, curate, queue_reports, registry
 from leadpulse.operators.curate import latest_prediction as _latest
 from leadpulse.plans.context import LeadData
 
@@ -52,6 +52,12 @@ def decay_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return queue_reports.decay_impact(LeadData(spark, data_dir).queue())
 
 
+def queue_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The queue at the start of each past day, and how many later buyers its top tiers held."""
+    d = LeadData(spark, data_dir)
+    return backtest.queue_backtest(d.lead_rows, d.score_history, d.queue_cfg)
+
+
 def queue_page(
     spark: SparkSession,
     data_dir: str,
