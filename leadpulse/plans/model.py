@@ -129,14 +129,21 @@ def score_leads(spark: SparkSession, data_dir: str, store: str | None = None) ->
 
 
 def run_scoring(
-    spark: SparkSession, data_dir: str, store: str, now: datetime | None = None, version: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store: str,
+    now: datetime | None = None,
+    version: str | None = None,
+    leads: LeadData | None = None,
+    only: DataFrame | None = None,
 ) -> int:
     """A scoring run: append one batch to the store's score history (one write job, so the
     batch lands whole or not at all), append a monitoring capture of the queue with the new
     scores (also when there are none) and record the run. Score ids continue those of the
     history. Scores carry ``version``, by default that of the trained model. A lead is scored
-    once in a batch, also if runs share a clock. Returns the number of leads scored."""
-    d = LeadData(spark, data_dir)
+    once in a batch, also if runs share a clock. ``leads`` may stand for the folder's own tables,
+    and ``only`` restricts the run to some ``lead_id``. Returns the number of leads scored."""
+    d = leads or LeadData(spark, data_dir)
     now = now or d.now
     t = trained_model(spark, data_dir, store)
     version = version or t.version
@@ -149,6 +156,8 @@ def run_scoring(
         cfg = d.queue_cfg
         rows = worklist.score_worklist(d.lead_rows, history, now, version, cfg.horizon_hours, cfg.support_minutes)
         rows = rows.join(history.filter(F.col("batch_id") == batch_name(now)).select("lead_id"), "lead_id", "left_anti")
+        if only is not None:
+            rows = rows.join(only, "lead_id", "left_semi")
         batch = global_row_number(score_batch(rows, t, version, now), [F.col("lead_id").asc()], "score_id")
         n = batch.count()
         if n:
