@@ -33,6 +33,8 @@ ALGORITHMS = ("logistic_regression", "boosted_trees", "random_forest")
 INFREQUENT = "infrequent"
 MIN_FREQUENCY = 20
 FOLDS = 3
+#: Marks the 15 % of fitting rows on which boosting watches its progress.
+HELD_BACK = "held_back"
 
 
 def check_algorithm(name: str) -> str:
@@ -95,16 +97,24 @@ def make_estimator(algorithm: str, fit_rows: int, sfx: str = "", seed: int = 42)
         probabilityCol=f"prob{sfx}",
         predictionCol=f"pred{sfx}",
     )
+    settings = hyperparameters(algorithm)
+    if algorithm == "logistic_regression":
+        settings["regParam"] = 1.0 / (settings.pop("C") * max(fit_rows, 1))
+        return LogisticRegression(**settings, **common)
+    if algorithm == "boosted_trees":
+        return GBTClassifier(seed=seed, validationIndicatorCol=HELD_BACK, **settings, **common)
+    return RandomForestClassifier(seed=seed, **settings, **common)
+
+
+def hyperparameters(algorithm: str) -> dict:
+    """Settings of a candidate. MLlib trees are at most 30 levels deep. Boosted trees stop
+    early, once the rows that ``fit_base`` holds back gain nothing more."""
     check_algorithm(algorithm)
     if algorithm == "logistic_regression":
-        return LogisticRegression(
-            regParam=1.0 / max(fit_rows, 1), elasticNetParam=0.0, standardization=False, maxIter=3000, tol=1e-6, **common
-        )
+        return {"C": 1.0, "elasticNetParam": 0.0, "standardization": False, "maxIter": 3000, "tol": 1e-6}
     if algorithm == "boosted_trees":
-        return GBTClassifier(maxIter=100, stepSize=0.06, maxDepth=5, minInstancesPerNode=20, subsamplingRate=0.8, seed=seed, **common)
-    return RandomForestClassifier(
-        numTrees=200, maxDepth=10, minInstancesPerNode=50, featureSubsetStrategy="sqrt", seed=seed, **common
-    )
+        return {"maxIter": 300, "stepSize": 0.06, "maxDepth": 5, "minInstancesPerNode": 40, "validationTol": 1e-4}
+    return {"numTrees": 400, "maxDepth": 30, "minInstancesPerNode": 50, "featureSubsetStrategy": "sqrt"}
 
 
 def decision_slot(algorithm: str, sfx: str = "") -> tuple[str, int]:
@@ -126,7 +136,7 @@ def with_balanced_weights(rows: DataFrame) -> DataFrame:
 
 def fit_base(rows: DataFrame, algorithm: str, sfx: str = "", seed: int = 42, min_frequency: int = MIN_FREQUENCY) -> PipelineModel:
     """Fit encoding + classifier on feature rows carrying ``label`` and ``weight``."""
-    rows = rows.cache()
+    rows = rows.withColumn(HELD_BACK, F.pmod(F.xxhash64("lead_id"), F.lit(100)) < 15).cache()
     levels = fitted_levels(rows)
     n = rows.count()
     lvl = [f"{c}__lvl{sfx}" for c in CATEGORICAL_FEATURES]

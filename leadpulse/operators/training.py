@@ -8,26 +8,30 @@ Model store layout (a folder on shared storage)::
     registry/                     one Parquet row per trained version (appended)
     run_log/                      one Parquet row per job run (appended)
 
-The active version is the newest registered one; a failed run writes no registry row,
-so exactly one version is active at any time.
+The active version is the newest registered one, and versions only rise. A run writes its
+registry row last: if it fails, the old model stays active.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import traceback
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from leadpulse.config import as_utc
 from leadpulse.functions.exprs import rule_score
+from leadpulse.operators import interpret, metrics
 from leadpulse.operators import model as M
 from leadpulse.operators.features import feature_reference, lead_features
-from leadpulse.session import path_exists, reliable_checkpoint
+from leadpulse.session import reliable_checkpoint
+from leadpulse.sources.tables import stored_table
 
 KEEP = ["completed_purchase", "created_at", "split", "expected_margin"]
 
@@ -68,8 +72,15 @@ class TrainedModel:
     path: str
 
 
-def version_of(at: datetime) -> str:
-    return at.astimezone(timezone.utc).strftime("%Y%m%dT%H%M%SZ")
+VERSION = "%Y%m%dT%H%M%SZ"
+
+
+def next_version(newest: str | None, at: datetime) -> str:
+    """The training time as a version; a second after the newest one if that isn't earlier."""
+    version = at.astimezone(timezone.utc).strftime(VERSION)
+    if newest and version <= newest:
+        version = (datetime.strptime(newest, VERSION) + timedelta(seconds=1)).strftime(VERSION)
+    return version
 
 
 def featurize(split_rows: DataFrame, splits: tuple[str, ...], reference: DataFrame) -> DataFrame:
@@ -117,15 +128,15 @@ def candidate_results(split_rows: DataFrame, candidates=("logistic_regression",)
     union = scored[0]
     for s in scored[1:]:
         union = union.unionByName(s)
-    metrics = M.grouped_metrics(union, ["algorithm", "scored_on"]).cache()
+    results = M.grouped_metrics(union, ["algorithm", "scored_on"]).cache()
     is_candidate = F.col("algorithm").isin(*candidates) & (F.col("scored_on") == "validation")
     best = (
-        metrics.filter(is_candidate)
+        results.filter(is_candidate)
         .orderBy(F.col("pr_auc").desc_nulls_last(), F.col("algorithm"))
         .select("algorithm")
         .first()["algorithm"]
     )
-    return metrics.select(
+    return results.select(
         "algorithm",
         "scored_on",
         F.col("rows").cast("long"),
@@ -155,83 +166,84 @@ def split_stats(split_rows: DataFrame) -> dict:
 
 
 def calibrated_holdout(split_rows: DataFrame, algorithm: str, seed: int = 42):
-    """Refit on train + validation with a fresh reference, calibrate, score the holdout.
+    """Refit on train + validation with a fresh reference and calibrate.
 
-    Returns (model, reference, holdout scores with y and margin).
+    Returns (model, reference, holdout features).
     """
     fit_rows = split_rows.filter(F.col("split").isin("train", "validation"))
     reference = reliable_checkpoint(feature_reference(fit_rows))
     feats = reliable_checkpoint(featurize(split_rows, ("train", "validation"), reference))
     model = M.fit_calibrated(feats, algorithm, seed)
-    hold = featurize(split_rows, ("holdout",), reference)
-    scores = M.score(model, hold, ["completed_purchase", "expected_margin"])
-    return model, reference, scores
+    return model, reference, reliable_checkpoint(featurize(split_rows, ("holdout",), reference))
 
 
-def _run_log_row(spark: SparkSession, store: str, job: str, started: datetime, status: str, rows, error) -> None:
-    finished = datetime.now(timezone.utc)
-    schema = (
-        "job_name string, status string, trigger string, started_at timestamp, finished_at timestamp, "
-        "duration_ms int, rows_processed int, error string"
+def holdout_report(model: PipelineModel, algorithm: str, hold: DataFrame, seed: int = 42) -> dict:
+    """What the registry keeps about the model's one evaluation: metrics, gains, calibration,
+    importance and, for linear models, the equation. All are short lists."""
+    scores = M.score(model, hold, ["completed_purchase", "expected_margin"]).select(
+        "lead_id",
+        F.col("completed_purchase").cast("int").alias("y"),
+        F.col("calibrated_probability").alias("s"),
+        F.coalesce(F.col("expected_margin").cast("double"), F.lit(0.0)).alias("m"),
     )
-    row = (job, status, "manual", started, finished, int((finished - started).total_seconds() * 1000), rows, error)
-    spark.createDataFrame([row], schema).write.mode("append").parquet(os.path.join(store, "run_log"))
+    scores = reliable_checkpoint(scores)
+    held = M.grouped_metrics(scores.withColumn("k", F.lit(1)), ["k"]).first()
+    importance = interpret.permutation_importance(model, hold, interpret.feature_direction(hold), seed=seed)
+    terms = interpret.linear_terms(model, hold, algorithm).orderBy("rank").collect()
+    return {
+        "metrics": (held["pr_auc"], held["roc_auc"], held["brier"]),
+        "gains": [tuple(r) for r in metrics.gains_curve(scores).collect()],
+        "calibration": [tuple(r) for r in metrics.calibration_curve(scores).orderBy("bucket").collect()],
+        "feature_importance": [tuple(r) for r in importance.collect()],
+        "equation": [(r["term"], r["weight"]) for r in terms] or None,
+    }
+
+
+RUN_LOG = (
+    "job_name string, status string, trigger string, started_at timestamp, finished_at timestamp, "
+    "duration_ms int, rows_processed int, detail string, error string"
+)
 
 
 def record_run(spark: SparkSession, store: str, job: str, fn):
-    """Run ``fn`` and append its outcome (start, finish, status, rows, error) to the run log."""
+    """Run ``fn``, which returns (result, rows, details), and append the outcome to the run log:
+    start, finish, status, rows, details as JSON, error."""
     started = datetime.now(timezone.utc)
+
+    def log(status: str, rows: int | None, detail: dict, error: str | None) -> None:
+        finished = datetime.now(timezone.utc)
+        took = int((finished - started).total_seconds() * 1000)
+        row = (job, status, "manual", started, finished, took, rows, json.dumps(detail), error)
+        spark.createDataFrame([row], RUN_LOG).write.mode("append").parquet(os.path.join(store, "run_log"))
+
     try:
-        result, rows = fn()
+        result, rows, detail = fn()
     except Exception:
-        _run_log_row(spark, store, job, started, "failed", None, traceback.format_exc())
+        log("failed", None, {}, traceback.format_exc())
         raise
-    _run_log_row(spark, store, job, started, "success", rows, None)
+    log("success", rows, detail, None)
     return result
 
 
-REGISTRY_SCHEMA = T.StructType(
-    [
-        T.StructField("version", T.StringType()),
-        T.StructField("algorithm", T.StringType()),
-        T.StructField("trained_at", T.TimestampType()),
-        *[T.StructField(c, T.IntegerType()) for c in ("train_rows", "valid_rows", "test_rows")],
-        *[
-            T.StructField(f"{s}_period_{e}", T.TimestampType())
-            for s in ("train", "valid", "test")
-            for e in ("start", "end")
-        ],
-        *[T.StructField(f"base_rate_{s}", T.DoubleType()) for s in ("train", "valid", "test")],
-        T.StructField(
-            "metrics",
-            T.StructType([T.StructField(c, T.DoubleType()) for c in ("pr_auc", "roc_auc", "brier", "base_rate")]),
-        ),
-        T.StructField(
-            "candidate_results",
-            T.ArrayType(
-                T.StructType(
-                    [
-                        T.StructField("algorithm", T.StringType()),
-                        T.StructField("scored_on", T.StringType()),
-                        T.StructField("pr_auc", T.DoubleType()),
-                        T.StructField("roc_auc", T.DoubleType()),
-                        T.StructField("brier", T.DoubleType()),
-                    ]
-                )
-            ),
-        ),
-        T.StructField("artifact_path", T.StringType()),
-    ]
+_SCORES = "pr_auc: double, roc_auc: double, brier: double"
+
+REGISTRY = (
+    "version string, algorithm string, trained_at timestamp, train_rows int, valid_rows int, test_rows int, "
+    + "".join(f"{part}_period_start timestamp, {part}_period_end timestamp, base_rate_{part} double, " for part in ("train", "valid", "test"))
+    + "hyperparams string, "
+    + f"metrics struct<{_SCORES}>, selection_metrics struct<{_SCORES}>, "
+    + f"candidate_results array<struct<algorithm: string, scored_on: string, {_SCORES}>>, "
+    + "feature_importance array<struct<feature: string, importance: double, std: double, direction: string>>, "
+    + "equation array<struct<term: string, weight: double>>, "
+    + "gains array<struct<depth: double, captured: double>>, "
+    + "calibration array<struct<bucket: int, leads: long, predicted: double, observed: double>>, "
+    + "artifact_path string"
 )
 
 
 def read_registry(spark: SparkSession, store: str) -> DataFrame:
     """Registered versions; ``is_active`` marks the newest, so exactly one row is active."""
-    path = os.path.join(store, "registry")
-    if path_exists(spark, path):
-        reg = spark.read.schema(REGISTRY_SCHEMA).parquet(path)
-    else:
-        reg = spark.createDataFrame([], REGISTRY_SCHEMA)
+    reg = stored_table(spark, store, "registry", T.StructType.fromDDL(REGISTRY))
     newest = reg.agg(F.max("version").alias("_newest"))
     return reg.crossJoin(newest).withColumn("is_active", F.col("version") == F.col("_newest")).drop("_newest")
 
@@ -250,47 +262,42 @@ def train(split_rows: DataFrame, store: str, candidates=("logistic_regression",)
     """
     spark = split_rows.sparkSession
     at = at or datetime.now(timezone.utc)
-    version = version_of(at)
 
     def work():
+        newest = read_registry(spark, store).agg(F.max("version")).first()[0]
+        version = next_version(newest, at)
         split_rows.cache()
         stats = split_stats(split_rows)
         if not stats["valid_rows"] or not stats["test_rows"]:
             raise ValueError("empty validation or holdout window")
         results = candidate_results(split_rows, candidates, seed).cache()
         algorithm = results.filter("selected").first()["algorithm"]
-        model, reference, scores = calibrated_holdout(split_rows, algorithm, seed)
-        held = M.grouped_metrics(
-            scores.select(
-                F.lit(1).alias("k"),
-                F.col("completed_purchase").cast("int").alias("y"),
-                F.col("calibrated_probability").alias("s"),
-            ),
-            ["k"],
-        ).first()
+        model, reference, hold = calibrated_holdout(split_rows, algorithm, seed)
+        report = holdout_report(model, algorithm, hold, seed)
         path = os.path.join(store, "models", version)
         model.write().overwrite().save(os.path.join(path, "model"))
         reference.write.mode("overwrite").parquet(os.path.join(path, "reference"))
+        found = results.collect()
+        chosen = next(r for r in found if r["selected"])
         row = {
             "version": version,
             "algorithm": algorithm,
-            "trained_at": at.replace(tzinfo=None) if at.tzinfo else at,
-            **stats,
-            "metrics": (held["pr_auc"], held["roc_auc"], held["brier"], stats["base_rate_test"]),
-            "candidate_results": [
-                (r["algorithm"], r["scored_on"], r["pr_auc"], r["roc_auc"], r["brier"]) for r in results.collect()
-            ],
+            "trained_at": at,
+            "hyperparams": json.dumps(M.hyperparameters(algorithm) | {"calibration": "isotonic", "folds": M.FOLDS, "seed": seed}),
+            "selection_metrics": (chosen["pr_auc"], chosen["roc_auc"], chosen["brier"]),
+            "candidate_results": [(r["algorithm"], r["scored_on"], r["pr_auc"], r["roc_auc"], r["brier"]) for r in found],
             "artifact_path": path,
+            **stats,
+            **report,
         }
-        for k in [k for k in row if k.endswith(("_start", "_end")) and row[k] is not None]:
-            row[k] = row[k].replace(tzinfo=None) if getattr(row[k], "tzinfo", None) else row[k]
-        reg = spark.createDataFrame([tuple(row[f.name] for f in REGISTRY_SCHEMA.fields)], REGISTRY_SCHEMA)
-        reg.write.mode("append").parquet(os.path.join(store, "registry"))
+        columns = T.StructType.fromDDL(REGISTRY)
+        values = (as_utc(v) if isinstance(v, datetime) else v for v in (row[name] for name in columns.names))
+        spark.createDataFrame([tuple(values)], columns).write.mode("append").parquet(os.path.join(store, "registry"))
         trained = TrainedModel(version, algorithm, model, spark.read.parquet(os.path.join(path, "reference")), path)
-        return (trained, held), stats["train_rows"] + stats["valid_rows"] + stats["test_rows"]
+        return trained, stats["train_rows"] + stats["valid_rows"] + stats["test_rows"], {"version": version}
 
-    trained, held = record_run(spark, store, "train", work)
-    out = read_registry(spark, store).filter(F.col("version") == version).select(
+    trained = record_run(spark, store, "train", work)
+    out = read_registry(spark, store).filter(F.col("version") == trained.version).select(
         "version",
         "algorithm",
         "is_active",

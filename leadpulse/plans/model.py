@@ -8,7 +8,9 @@ cluster), keyed by the data folder, so one trained model serves every job of a s
 from __future__ import annotations
 
 import hashlib
+import logging
 import os
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,12 +22,15 @@ from leadpulse.functions.ranking import global_row_number
 from leadpulse.operators import decay, metrics, training
 from leadpulse.operators.association import spearman
 from leadpulse.operators import model as M
-from leadpulse.operators import queue_reports, worklist
-from leadpulse.operators.features import lead_features
+from leadpulse.operators import queue_reports, segments, worklist
+from leadpulse.operators.features import lead_features, segment_features
 from leadpulse.plans.context import LeadData
 from leadpulse.plans.evaluation import split_rows
 from leadpulse.plans.features import active_model_version, worklist_rows
-from leadpulse.session import checkpoint_dir, path_exists
+from leadpulse.session import checkpoint_dir, reliable_checkpoint
+from leadpulse.sources.tables import stored_table
+
+LOG = logging.getLogger(__name__)
 
 #: Loaded models by application and store.
 _TRAINED: dict[tuple[str, str], training.TrainedModel] = {}
@@ -66,13 +71,85 @@ def candidate_selection(spark: SparkSession, data_dir: str, candidates=("logisti
 
 
 def train_model(spark: SparkSession, data_dir: str, store: str | None = None, candidates=("logistic_regression",)) -> DataFrame:
-    """Train, calibrate, evaluate and register a new active version; returns its registry row."""
+    """Train, calibrate, evaluate and register a new active version, then segment all leads under
+    it; returns its registry row. If segmentation fails, the run log has the error and the new
+    model stays."""
     store = store or default_store(spark, data_dir)
     trained, row = training.train(split_rows(LeadData(spark, data_dir)), store, candidates)
     _TRAINED[spark.sparkContext.applicationId, store] = trained
+    try:
+        segment_version(spark, data_dir, store, trained.version)
+    except Exception:
+        LOG.exception("segments of model %s", trained.version)
     return row
 
 
+def segment_version(spark: SparkSession, data_dir: str, store: str, version: str, writes: int = 1) -> None:
+    """Segment all curated leads and store the result under ``version``."""
+
+    def work():
+        feats = segment_features(LeadData(spark, data_dir).curated)
+        assignment, k = segments.segment_leads(feats)
+        assignment = reliable_checkpoint(assignment)
+        details = segments.segment_details(feats.join(assignment.select("lead_id", "segment"), "lead_id"))
+        for _ in range(writes):
+            segments.write_segments(assignment, details, store, version)
+        return None, assignment.count(), {"segments": k, "model_version": version}
+
+    training.record_run(spark, store, "segments", work)
+
+
+def write_segments(spark: SparkSession, data_dir: str, version: str | None = None) -> DataFrame:
+    """Segment all leads under a model version (default: the active one) and write the result
+    twice, which leaves one set; returns what is stored for the version."""
+    store = os.path.join(checkpoint_dir(spark), "leadpulse-stores", uuid.uuid4().hex)
+    version = version or active_model_version(LeadData(spark, data_dir))
+    segment_version(spark, data_dir, store, version, writes=2)
+    leads = segments.stored_assignment(spark, store).groupBy("model_version", "segment").agg(F.count("*").alias("stored_leads"))
+    return (
+        segments.stored_segments(spark, store)
+        .filter(F.col("model_version") == version)
+        .join(leads, ["model_version", "segment"], "left")
+        .select("model_version", "segment", "label", "size", F.coalesce("stored_leads", F.lit(0)).alias("stored_leads"), "centroid", "traits")
+        .orderBy("segment")
+    )
+
+
+def model_rollout(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Monthly rollover into ``store`` (by default a new one): a new active model, all leads
+    segmented under it and the live horizon scored with it. One row per known version."""
+    store = store or os.path.join(checkpoint_dir(spark), "leadpulse-stores", uuid.uuid4().hex)
+    d = LeadData(spark, data_dir)
+    train_model(spark, data_dir, store)
+    score_run(spark, data_dir, store)
+    size = F.coalesce(F.size("feature_importance"), F.lit(0)).alias("importance_features")
+    columns = ["version", "algorithm", "is_active", "train_rows", "valid_rows", "test_rows", size]
+    known = d.table("model_registry").withColumn("is_active", F.lit(False)).select(*columns)
+    known = known.unionByName(training.read_registry(spark, store).select(*columns))
+    scores = d.score_history.select("model_version").unionByName(stored_scores(spark, store, d.score_history.schema).select("model_version"))
+    scores = scores.groupBy(F.col("model_version").alias("version")).agg(F.count("*").alias("scores"))
+    leads = segments.stored_assignment(spark, store).groupBy(F.col("model_version").alias("version")).agg(F.count("*").alias("segmented_leads"))
+    return known.join(scores, "version", "left").join(leads, "version", "left").fillna(0, ["scores", "segmented_leads"])
+
+
+def model_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What training stored about the active model: equation, importance, gains and calibration
+    on the holdout. No lead is scored for it."""
+    trained_model(spark, data_dir)
+    terms = F.col("equation")
+    return training.read_registry(spark, default_store(spark, data_dir)).filter("is_active").select(
+        "version",
+        "algorithm",
+        F.col("test_rows").cast("long").alias("leads"),
+        F.col("base_rate_test").alias("base_rate"),
+        "gains",
+        "calibration",
+        F.col("feature_importance").alias("importance"),
+        F.filter(terms, lambda t: t["term"] == "intercept")[0]["weight"].alias("intercept"),
+        F.filter(terms, lambda t: t["term"] != "intercept").alias("equation"),
+    )
+
+
 def holdout_features(spark: SparkSession, data_dir: str, reference: DataFrame, keep=()) -> DataFrame:
     rows = split_rows(LeadData(spark, data_dir)).filter(F.col("split") == "holdout")
     return lead_features(rows, reference, keep)
@@ -110,8 +187,7 @@ def score_batch(work: DataFrame, t: training.TrainedModel, version: str, now: da
 
 def stored_scores(spark: SparkSession, store: str, schema: T.StructType) -> DataFrame:
     """Scores that runs have appended to the store; none before the first batch."""
-    path = os.path.join(store, "score_history")
-    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+    return stored_table(spark, store, "score_history", schema)
 
 
 def score_leads(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -123,56 +199,96 @@ def score_leads(spark: SparkSession, data_dir: str, store: str | None = None) ->
     d = LeadData(spark, data_dir)
     store = store or default_store(spark, data_dir)
     version = active_model_version(d)
-    run_scoring(spark, data_dir, store, version=version)
+    score_run(spark, data_dir, store, version=version)
     batch = (F.col("batch_id") == batch_name(d.now)) & (F.col("model_version") == version)
     return stored_scores(spark, store, d.score_history.schema).filter(batch).select(SCORE_COLUMNS)
 
 
-def run_scoring(
+def score_run(
     spark: SparkSession,
     data_dir: str,
     store: str,
-    now: datetime | None = None,
     version: str | None = None,
+    trained: training.TrainedModel | None = None,
     leads: LeadData | None = None,
     only: DataFrame | None = None,
 ) -> int:
     """A scoring run: append one batch to the store's score history (one write job, so the
     batch lands whole or not at all), append a monitoring capture of the queue with the new
-    scores (also when there are none) and record the run. Score ids continue those of the
-    history. Scores carry ``version``, by default that of the trained model. A lead is scored
-    once in a batch, also if runs share a clock. ``leads`` may stand for the folder's own tables,
-    and ``only`` restricts the run to some ``lead_id``. Returns the number of leads scored."""
-    d = leads or LeadData(spark, data_dir)
-    now = now or d.now
-    t = trained_model(spark, data_dir, store)
-    version = version or t.version
+    scores (also when there are none) and record the run.
 
-    def all_scores() -> DataFrame:
-        return d.score_history.unionByName(stored_scores(spark, store, d.score_history.schema))
+    Scores come from ``trained``, by default the store's model, and carry ``version``, by
+    default the model's own. They count as newer than all stored ones, and their ids continue
+    those of the history. A lead is scored once in a batch, also if runs share a clock.
+    ``leads`` may stand for the folder's own tables, and ``only`` restricts the run to some
+    ``lead_id``. Returns the number of leads scored.
+    """
+    d = leads or LeadData(spark, data_dir)
+    now = d.now
 
     def work():
+        t = trained or trained_model(spark, data_dir, store)
+        name = version or t.version
+        last, latest = d.score_history.agg(F.max("score_id"), F.max(F.unix_micros("predicted_at"))).first()
+
+        def all_scores() -> DataFrame:
+            new = stored_scores(spark, store, d.score_history.schema)
+            at = F.greatest("predicted_at", F.timestamp_micros(F.lit(latest)))
+            return d.score_history.unionByName(new.withColumn("predicted_at", at))
+
         history = all_scores()
         cfg = d.queue_cfg
-        rows = worklist.score_worklist(d.lead_rows, history, now, version, cfg.horizon_hours, cfg.support_minutes)
+        rows = worklist.score_worklist(d.lead_rows, history, now, name, cfg.horizon_hours, cfg.support_minutes)
         rows = rows.join(history.filter(F.col("batch_id") == batch_name(now)).select("lead_id"), "lead_id", "left_anti")
         if only is not None:
             rows = rows.join(only, "lead_id", "left_semi")
-        batch = global_row_number(score_batch(rows, t, version, now), [F.col("lead_id").asc()], "score_id")
-        n = batch.count()
+        batch = global_row_number(score_batch(rows, t, name, now), [F.col("lead_id").asc()], "score_id")
+        inside = F.count_if(F.col("scored_at_age_minutes") < cfg.support_minutes - 0.5)
+        n, in_support = batch.agg(F.count("*"), inside).first()
         if n:
-            last = history.agg(F.max("score_id")).first()[0] or 0
-            batch = batch.withColumn("score_id", F.col("score_id") + last)
+            top = stored_scores(spark, store, d.score_history.schema).agg(F.max("score_id")).first()[0]
+            batch = batch.withColumn("score_id", F.col("score_id") + max(last or 0, top or 0))
             batch.write.mode("append").parquet(os.path.join(store, "score_history"))
-        queue = d.queue(score_history=all_scores(), now=now)
-        active = spark.createDataFrame([(version,)], "model_version string")
+        queue = d.queue(score_history=all_scores())
+        active = spark.createDataFrame([(name,)], "model_version string")
         snap = queue_reports.monitoring_snapshot(queue, active, n).withColumn("captured_at", instant_lit(now))
         snap.write.mode("append").parquet(os.path.join(store, "monitor_snaps"))
-        return n, n
+        return n, n, {"scored": n, "still_inside_window": in_support, "model_version": name}
 
     return training.record_run(spark, store, "predict", work)
 
 
+def run_scoring(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Two scoring runs at the same moment into ``store`` (by default a new one), the second of
+    which finds nothing to score. One row per run, read from the stores after it."""
+    store = store or os.path.join(checkpoint_dir(spark), "leadpulse-stores", uuid.uuid4().hex)
+    d = LeadData(spark, data_dir)
+    version, trained = active_model_version(d), trained_model(spark, data_dir)
+    known = [d.table(name).count() for name in ("score_history", "monitor_snaps", "run_log")]
+    reports = []
+    for run in (1, 2):
+        score_run(spark, data_dir, store, version, trained, d)
+        captures, log = (spark.read.parquet(os.path.join(store, name)) for name in ("monitor_snaps", "run_log"))
+        scores = stored_scores(spark, store, d.score_history.schema)
+        sizes = [F.lit(before + rows.count()).alias(name) for before, rows, name in zip(known, (scores, captures, log), ("score_rows", "capture_rows", "log_rows"), strict=True)]
+        detail = F.from_json("detail", "scored long, still_inside_window long, model_version string")
+        entry = log.orderBy(F.desc("started_at")).limit(1).select("status", detail.alias("done"))
+        capture = captures.filter(F.col("newly_scored") == entry.select("done.scored").first()[0]).limit(1)
+        report = entry.crossJoin(capture).select(
+            F.lit(run).alias("run"),
+            "done.model_version",
+            "status",
+            "done.scored",
+            F.col("done.still_inside_window").alias("in_support"),
+            *sizes,
+            F.col("scored_leads").alias("queue_leads"),
+            "stale_leads",
+            "mean_probability",
+        )
+        reports.append(reliable_checkpoint(report))  # before the next run adds to the stores
+    return reports[0].unionByName(reports[1])
+
+
 def decay_odds_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return decay.decay_odds_fit(LeadData(spark, data_dir).curated)
 

@@ -9,9 +9,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from leadpulse import schema
-from leadpulse.session import ensure_utc
+from leadpulse.session import ensure_utc, path_exists
 
 _SCHEMAS = {
     "lead_rows": schema.LEAD_ROWS_SCHEMA,
@@ -57,3 +58,9 @@ def run_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monitor_snaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "monitor_snaps")
+
+
+def stored_table(spark: SparkSession, store: str, table: str, columns: T.StructType) -> DataFrame:
+    """A table that jobs append to in their store; no rows before its first write."""
+    path = os.path.join(store, table)
+    return spark.read.schema(columns).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], columns)

@@ -107,10 +107,10 @@ def test_unknown_algorithm_raises(trained):
 
 
 def test_scoring_run_is_whole_and_rerun_scores_nothing(trained, spark, data_root, store):
-    from leadpulse.plans.model import run_scoring
+    from leadpulse.plans.model import score_run
 
     data_dir = os.path.join(data_root, "sf0.01")
-    first = run_scoring(spark, data_dir, store)
+    first = score_run(spark, data_dir, store)
     assert first > 0
     history = spark.read.parquet(os.path.join(store, "score_history"))
     assert history.count() == first
@@ -123,7 +123,7 @@ def test_scoring_run_is_whole_and_rerun_scores_nothing(trained, spark, data_root
     assert capture.newly_scored == first and capture.scored_leads > before.queue().count()
     bounds = history.agg(F.min("probability"), F.max("probability")).first()
     assert 0.0 <= bounds[0] and bounds[1] <= 1.0
-    assert run_scoring(spark, data_dir, store) == 0
+    assert score_run(spark, data_dir, store) == 0
     assert spark.read.parquet(os.path.join(store, "score_history")).count() == first
     assert spark.read.parquet(os.path.join(store, "monitor_snaps")).count() == 2
     runs = spark.read.parquet(os.path.join(store, "run_log"))
