@@ -102,7 +102,9 @@ def make_estimator(algorithm: str, fit_rows: int, sfx: str = "", seed: int = 42)
         settings["regParam"] = 1.0 / (settings.pop("C") * max(fit_rows, 1))
         return LogisticRegression(**settings, **common)
     if algorithm == "boosted_trees":
-        return GBTClassifier(seed=seed, validationIndicatorCol=HELD_BACK, **settings, **common)
+        raw, probability = common.pop("rawPredictionCol"), common.pop("probabilityCol")
+        trees = GBTClassifier(seed=seed, validationIndicatorCol=HELD_BACK, **settings, **common)
+        return trees.setRawPredictionCol(raw).setProbabilityCol(probability)
     return RandomForestClassifier(seed=seed, **settings, **common)
 
 

@@ -2,6 +2,7 @@
 
 import math
 import os
+from datetime import datetime, timezone
 
 import pytest
 from pyspark.ml import PipelineModel
@@ -10,10 +11,11 @@ from pyspark.sql import functions as F
 
 from leadpulse.operators import interpret as IN
 from leadpulse.operators import model as M
-from leadpulse.operators.training import candidate_results, train
+from leadpulse.operators.training import candidate_results, next_version, read_registry, train
 from leadpulse.plans.context import LeadData
 from leadpulse.plans.evaluation import split_rows
 from leadpulse.operators.features import lead_features
+from leadpulse.schema import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 
 
 @pytest.fixture(scope="module")
@@ -66,15 +68,49 @@ def test_linear_terms_reproduce_logit(trained):
     t, _, split = trained
     hold = lead_features(split.filter(F.col("split") == "holdout"), t.reference).limit(20)
     terms = {r.term: r.weight for r in IN.linear_terms(t.model, hold, t.algorithm).collect()}
-    base = PipelineModel(stages=t.model.stages[:8])
-    out = base.transform(hold).select(vector_to_array("features").alias("x"), vector_to_array("prob").alias("p")).collect()
-    lr = t.model.stages[7]
-    assert terms["intercept"] == pytest.approx(lr.intercept)
-    for r in out:
-        z = lr.intercept + sum(w * x for w, x in zip(lr.coefficients.toArray(), r.x))
+    levels = [f"{c}__lvl" for c in CATEGORICAL_FEATURES]
+    out = PipelineModel(stages=t.model.stages[:8]).transform(hold)
+    for r in out.select(*levels, vector_to_array("scaled").alias("x"), vector_to_array("prob").alias("p")).collect():
+        z = terms["intercept"] + sum(terms[c] * x for c, x in zip(NUMERIC_FEATURES, r.x, strict=True))
+        z += sum(terms.get(f"{c}={r[level]}", 0.0) for c, level in zip(CATEGORICAL_FEATURES, levels, strict=True))
         assert math.log(r.p[1] / (1 - r.p[1])) == pytest.approx(z, rel=1e-6, abs=1e-9)
 
 
+def test_registry_keeps_the_holdout_report(trained, spark, store):
+    t, row, split = trained
+    stored = read_registry(spark, store).filter("is_active").first()
+    hold = split.filter(F.col("split") == "holdout")
+    assert stored.version == t.version and stored.metrics.pr_auc == row.pr_auc
+    assert len(stored.feature_importance) == 20 and all(f.std >= 0 for f in stored.feature_importance)
+    drops = [f.importance for f in stored.feature_importance]
+    assert drops == sorted(drops, reverse=True) and drops[0] > 0
+    captured = [g.captured for g in stored.gains]
+    assert captured == sorted(captured) and captured[-1] == 1 and len(captured) == 50
+    assert sum(b.leads for b in stored.calibration) == hold.count() == stored.test_rows
+    terms = {r.term: r.weight for r in IN.linear_terms(t.model, lead_features(hold, t.reference), t.algorithm).collect()}
+    assert {e.term: e.weight for e in stored.equation} == terms
+
+
+def test_versions_only_rise():
+    at = datetime(2026, 8, 1, 3, tzinfo=timezone.utc)
+    assert next_version(None, at) == next_version("20260731T235959Z", at) == "20260801T030000Z"
+    assert next_version("20260801T030000Z", at) == "20260801T030001Z"
+    assert next_version("20260801T235959Z", at) == "20260802T000000Z"
+
+
+@pytest.mark.parametrize("algorithm", M.ALGORITHMS)
+def test_every_candidate_trains_within_full_limits(trained, algorithm):
+    t, _, split = trained
+    rows = lead_features(split.filter(F.col("split") == "validation"), t.reference, ["completed_purchase"])
+    model = M.fit_base(M.with_balanced_weights(rows), algorithm)
+    scored = model.transform(rows).select(F.lit(1).alias("k"), F.col("completed_purchase").cast("int").alias("y"), M.probability_of().alias("s"))
+    assert M.grouped_metrics(scored, ["k"]).first().roc_auc > 0.65
+    if algorithm == "random_forest":
+        assert model.stages[-1].getNumTrees == 400
+    if algorithm == "boosted_trees":
+        assert 5 < model.stages[-1].getNumTrees <= 300
+
+
 def test_explanation_identity_and_waterfall(trained, spark):
     t, _, split = trained
     fit = split.filter(F.col("split").isin("train", "validation"))
