@@ -8,7 +8,6 @@ boundary, a quarter of the offsets themselves, and gives any line's end exactly.
 from __future__ import annotations
 
 import hashlib
-import re
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -170,10 +169,17 @@ def infilling_examples(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
 
 def original_text(output: Column, form: Column, marks: tuple[str, str, str] = MARKS) -> Column:
     """The text that an example was made from."""
-    part = F.split(output, "|".join(map(re.escape, marks)), -1)
-    first, second, middle = (F.get(part, i) for i in (1, 2, 3))
-    moved = F.when(form == "psm", F.concat(first, middle, second)).otherwise(F.concat(second, middle, first))
-    return F.when(form == "plain", output).otherwise(moved)
+    prefix, suffix, middle = marks
+
+    def between(first: str, second: str) -> Column:
+        return F.substring_index(F.substring_index(output, second, 1), first, -1)
+
+    last = F.substring_index(output, middle, -1)
+    return (
+        F.when(form == "psm", F.concat(between(prefix, suffix), last, between(suffix, middle)))
+        .when(form == "spm", F.concat(between(prefix, middle), last, between(suffix, prefix)))
+        .otherwise(output)
+    )
 
 
 def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
