@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from leadpulse.functions.exprs import safe_div
 from leadpulse.functions.ranking import grouped_prefix_sums
 from leadpulse.schema import CATEGORICAL, FAMILY, ORDERED
+from leadpulse.session import reliable_checkpoint
 
 
 def _stack(df: DataFrame, items: list[tuple[str, Column]], name: str, value: str) -> DataFrame:
@@ -102,9 +103,49 @@ def spearman(df: DataFrame, pairs: list[tuple[str, Column, str, Column]]) -> Dat
     )
 
 
+#: Most distinct values of a column (about 100 bytes each) whose ranks are broadcast.
+BROADCAST_VALUES = 100_000
+
+
 def spearman_pairs(curated: DataFrame, cols: list[str] = ORDERED) -> DataFrame:
-    pairs = [(a, F.col(a), b, F.col(b)) for a, b in combinations(cols, 2)]
-    return spearman(curated, pairs)
+    """Spearman rho of every pair of columns on pairwise complete rows, from one sort.
+
+    A value's rank among the rows where a partner column is present follows from running
+    counts of just these rows. So each value of each column gets its ranks for all partners at
+    once, and each lead is then read once for the products of all pairs.
+    """
+    spark, every = curated.sparkSession, range(len(cols))
+    rows = curated.select(*[F.col(c).cast("double").alias(f"v{i}") for i, c in enumerate(cols)])
+    present = sum((F.when(F.col(f"v{i}").isNotNull(), 1 << i).otherwise(0) for i in every), F.lit(0))
+    values = F.array(*[F.struct(F.lit(i).alias("i"), F.col(f"v{i}").alias("v")) for i in every])
+    long = rows.select(present.alias("present"), F.explode(values).alias("x")).select("present", "x.*").filter("v is not null")
+    counts = long.groupBy("i", "v").agg(*[F.count_if(F.col("present").bitwiseAND(1 << j) != 0).alias(f"n{j}") for j in every])
+    sums = grouped_prefix_sums(counts, ["i"], "v", [f"n{j}" for j in every])
+    rank = [F.col(f"cum_n{j}") - F.col(f"n{j}") + (F.col(f"n{j}") + 1) / 2 for j in every]
+    ranks = reliable_checkpoint(sums.select("i", "v", *[f"n{j}" for j in every], F.array(*rank).alias("r")))
+
+    # One row per column.
+    sizes = {r["i"]: r for r in ranks.groupBy("i").agg(F.count("*").alias("values"), *[F.sum(f"n{j}").alias(f"n{j}") for j in every]).collect()}
+    n = {(i, j): (sizes[i][f"n{j}"] if i in sizes else 0) for i in every for j in every}
+
+    def off(i: int, j: int) -> Column:
+        return F.col(f"r{i}")[j] - (n[i, j] + 1) / 2
+
+    spread = [F.sum(F.col(f"n{j}") * F.pow(F.col("r")[j] - (F.element_at(F.col("_n"), j + 1) + 1) / 2, 2)).alias(f"s{j}") for j in every]
+    totals = F.array(*[F.array(*[F.lit(float(n[i, j])) for j in every]) for i in every])
+    squares = {r["i"]: r for r in ranks.withColumn("_n", F.get(totals, F.col("i"))).groupBy("i").agg(*spread).collect()}
+    for i in every:
+        own = ranks.filter(F.col("i") == i).select(F.col("v").alias(f"v{i}"), F.col("r").alias(f"r{i}"))
+        few = i not in sizes or sizes[i]["values"] <= BROADCAST_VALUES
+        rows = rows.join(F.broadcast(own) if few else own, f"v{i}", "left")
+    pairs = list(combinations(every, 2))
+    products = rows.agg(*[F.sum(off(a, b) * off(b, a)).alias(f"p{a}_{b}") for a, b in pairs]).first()
+    found = []
+    for a, b in pairs:
+        both = n[a, b] and squares[a][f"s{b}"] * squares[b][f"s{a}"]
+        rho = max(-1.0, min(1.0, products[f"p{a}_{b}"] / both**0.5)) if both else None
+        found.append((cols[a], cols[b], n[a, b], rho))
+    return spark.createDataFrame(found, "col_a string, col_b string, n long, rho double").coalesce(1)
 
 
 def _level(c: str) -> Column:
