@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadpulse.llm.scratch import stored
+from leadpulse.llm.scratch import free_name, stored
 from leadpulse.llm.textarrays import slices, windows, words
 from leadpulse.sources.tables import read_table
 
@@ -164,8 +164,9 @@ def without_passages(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_W
 
     hit = mark_passages(docs, benchmark, size).filter(F.size("spans") > 0).select("doc_id", "text", "spans")
     clean = hit.mapInArrow(cut, "doc_id long, clean string, text string").select("doc_id", "clean", F.xxhash64("text").alias("_text")).distinct()
-    keyed = docs.withColumn("_text", F.xxhash64("text"))
-    joined = keyed.join(clean, keyed["doc_id"].eqNullSafe(clean["doc_id"]) & (keyed["_text"] == clean["_text"]), "left")
+    key = free_name(docs.columns, "key")
+    keyed = docs.withColumn(key, F.xxhash64("text"))
+    joined = keyed.join(clean, keyed["doc_id"].eqNullSafe(clean["doc_id"]) & (keyed[key] == clean["_text"]), "left")
     return joined.select(*[F.coalesce(clean["clean"], docs["text"]).alias(c) if c == "text" else docs[c] for c in docs.columns])
 
 

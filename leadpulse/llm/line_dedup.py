@@ -20,12 +20,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadpulse.llm.scratch import stored
+from leadpulse.llm.scratch import free_name, stored
 from leadpulse.llm.textarrays import hash_ranges, mix, slices, words
 from leadpulse.sources.tables import read_table
 
 #: Words of the shortest run that counts: a single word on a line recurs by chance.
 MIN_WORDS = 2
+#: Bytes after which a word counts once more. Scripts without spaces make whole sentences one word.
+WORD_BYTES = 24
 
 _BREAK = 10
 
@@ -40,6 +42,14 @@ def split_lines(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return start, end, first
 
 
+def words_before(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each byte of a slice and its end, how many words begin before it."""
+    w = words(data, offsets)
+    begun = np.zeros(len(data) + 1, np.int64)
+    begun[w.start + 1] = 1 + (w.end - w.start - 1) // WORD_BYTES
+    return np.cumsum(begun)
+
+
 def run_names(ids: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Name of each run of ids [first, end), by prefix doubling."""
     size, names, out = end - first, ids, np.zeros(len(first), np.uint64)
@@ -75,8 +85,8 @@ def repeated_runs(docs: DataFrame, least: int = MIN_WORDS) -> DataFrame:
         for batch in batches:
             for i, j, data, offsets in slices(batch.column("text")):
                 start, end, lines = split_lines(data, offsets)
-                w = words(data, offsets)
-                a, b = shortest_runs(np.searchsorted(w.start, end) - np.searchsorted(w.start, start), lines, least)
+                total = words_before(data, offsets)
+                a, b = shortest_runs(total[end] - total[start], lines, least)
                 ids = hash_ranges(data, start, end)
                 text = np.searchsorted(lines, a, "right") - 1
                 yield pa.RecordBatch.from_arrays(
@@ -105,16 +115,18 @@ def without_repeated_lines(docs: DataFrame, least: int = MIN_WORDS) -> DataFrame
     doc_id stay as they are, and so do columns with other names than the new ones.
     """
     columns = [c for c in docs.columns if c not in ("n_lines", "n_deleted")]
-    keyed = docs.select(*columns, F.xxhash64("text").alias("text_key"))
-    runs = repeated_runs(keyed.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "text_key").filter("doc_id is not null"), least)
-    runs = runs.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("first", "end")).alias("runs"))
+    key, found = free_name(columns, "text_key"), free_name(columns, "runs")
+    text_key = F.xxhash64("text")
+    known = docs.filter("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text", text_key.alias("text_key"))
+    runs = repeated_runs(known, least).groupBy("doc_id", F.col("text_key").alias(key)).agg(F.collect_set(F.struct("first", "end")).alias(found))
     # The table of runs grows with the documents, so it is never broadcast.
-    joined = keyed.join(stored(runs, "repeated").hint("merge"), ["doc_id", "text_key"], "left").select(*columns, "runs")
+    keyed = docs.select(*columns, text_key.alias(key))
+    joined = keyed.join(stored(runs, "repeated").hint("merge"), ["doc_id", key], "left").select(*columns, found)
 
     def delete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, before, gone = [], [], []
-            for text, runs in zip(batch.column("text").to_pylist(), batch.column("runs").to_pylist(), strict=True):
+            for text, runs in zip(batch.column("text").to_pylist(), batch.column(found).to_pylist(), strict=True):
                 lines = [] if text is None else text.split("\n")
                 dead = np.zeros(len(lines) + 1, int)
                 for r in runs or ():

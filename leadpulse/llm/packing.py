@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadpulse.llm.scratch import stored
+from leadpulse.llm.scratch import free_name, stored
 from leadpulse.llm.textarrays import slices
 from leadpulse.llm.tokens import encoder, vocabulary_path
 from leadpulse.sources.tables import read_table
@@ -164,23 +164,24 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, island_pieces: int = ISLAN
     replaced. No rows give no rows. Within a sequence offsets have no gaps.
     """
     columns = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
+    row, island = free_name(columns, "row"), free_name(columns, "island")
     # Row numbers of a written table don't change if a task runs again.
-    rows = stored(pieces.select(columns), "pieces").withColumn("_row", F.monotonically_increasing_id())
+    rows = stored(pieces.select(columns), "pieces").withColumn(row, F.monotonically_increasing_id())
     whole = rows.filter(F.col("length") == capacity)
     partial = rows.filter(F.col("length") < capacity)
     islands = max(1, math.ceil(partial.count() / island_pieces))
-    partial = partial.withColumn("_island", F.pmod(F.xxhash64("_row"), F.lit(islands)).cast("int"))
+    partial = partial.withColumn(island, F.pmod(F.xxhash64(row), F.lit(islands)).cast("int"))
 
     def first_epoch(key: tuple, found: pd.DataFrame) -> pd.DataFrame:
         lengths = Counter(dict(zip(found["length"].tolist(), found["count"].tolist(), strict=True)))
         bins = sorted(evolve(lengths, capacity, int(key[0])), key=sum, reverse=True)
-        return pd.DataFrame({"_island": int(key[0]), "lengths": [list(b) for b in bins], "elite": np.arange(len(bins)) < MIGRANTS})
+        return pd.DataFrame({island: int(key[0]), "lengths": [list(b) for b in bins], "elite": np.arange(len(bins)) < MIGRANTS})
 
     plans = stored(
-        partial.groupBy("_island", "length").count().groupBy("_island").applyInPandas(first_epoch, "_island int, lengths array<long>, elite boolean"),
+        partial.groupBy(island, "length").count().groupBy(island).applyInPandas(first_epoch, f"{island} int, lengths array<long>, elite boolean"),
         "packings",
     )
-    sent = plans.filter("elite").withColumn("_island", F.pmod(F.col("_island") + 1, F.lit(islands)))
+    sent = plans.filter("elite").withColumn(island, F.pmod(F.col(island) + 1, F.lit(islands)))
     plans = plans.withColumn("elite", F.lit(False)).unionByName(sent)
 
     def second_epoch(key: tuple, items: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
@@ -191,14 +192,14 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, island_pieces: int = ISLAN
             [(x, n, at) for n, b in enumerate(bins) for x, at in zip(b, np.cumsum((0, *b[:-1])).tolist(), strict=True)],
             columns=["length", "sequence_id", "offset"],
         ).sort_values("length", kind="stable")
-        items = items.sort_values(["length", "_row"]).reset_index(drop=True)
+        items = items.sort_values(["length", row]).reset_index(drop=True)
         items["sequence_id"] = placed["sequence_id"].to_numpy() + (int(key[0]) << 32)
         items["offset"] = placed["offset"].to_numpy()
         return items[[*columns, "sequence_id", "offset"]]
 
     schema = partial.select(columns).schema.add("sequence_id", "long").add("offset", "long")
-    packed = partial.groupBy("_island").cogroup(plans.groupBy("_island")).applyInPandas(second_epoch, schema)
-    alone = whole.select(*columns, (-1 - F.col("_row")).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+    packed = partial.groupBy(island).cogroup(plans.groupBy(island)).applyInPandas(second_epoch, schema)
+    alone = whole.select(*columns, (-1 - F.col(row)).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
     return packed.unionByName(alone)
 
 
