@@ -42,12 +42,11 @@ def split_lines(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return start, end, first
 
 
-def words_before(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """For each byte of a slice and its end, how many words begin before it."""
+def line_words(data: np.ndarray, offsets: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Words of each line of a slice."""
     w = words(data, offsets)
-    begun = np.zeros(len(data) + 1, np.int64)
-    begun[w.start + 1] = 1 + (w.end - w.start - 1) // WORD_BYTES
-    return np.cumsum(begun)
+    total = np.concatenate([[0], np.cumsum(1 + (w.end - w.start - 1) // WORD_BYTES)])
+    return total[np.searchsorted(w.start, end)] - total[np.searchsorted(w.start, start)]
 
 
 def run_names(ids: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -85,8 +84,7 @@ def repeated_runs(docs: DataFrame, least: int = MIN_WORDS) -> DataFrame:
         for batch in batches:
             for i, j, data, offsets in slices(batch.column("text")):
                 start, end, lines = split_lines(data, offsets)
-                total = words_before(data, offsets)
-                a, b = shortest_runs(total[end] - total[start], lines, least)
+                a, b = shortest_runs(line_words(data, offsets, start, end), lines, least)
                 ids = hash_ranges(data, start, end)
                 text = np.searchsorted(lines, a, "right") - 1
                 yield pa.RecordBatch.from_arrays(

@@ -46,7 +46,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY)
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer_file).encode
+        known = encoder(tokenizer_file)
+        encode = known.encode
         for batch in batches:
             doc_ids = batch.column("doc_id")
             for i, j, data, offsets in slices(batch.column("text")):
@@ -69,6 +70,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY)
                     ],
                     names=["doc_id", "piece", "start", "length", "ids"],
                 )
+        known.forget()  # the worker lives on and may do other work
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(cut, PIECES)
 
