@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadpulse.config import QueueConfig, instant_lit
-from leadpulse.operators import analytics, backtest, curate, queue_reports, registry
+from leadpulse.operators import analytics, backtest, curate, queue_reports, registry, trial
 from leadpulse.operators.curate import latest_prediction as _latest
 from leadpulse.plans.context import LeadData
 
@@ -58,6 +58,12 @@ def queue_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest.queue_backtest(d.lead_rows, d.score_history, d.queue_cfg)
 
 
+def call_trial(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A randomised call trial rehearsed on past leads: by chance, by the hand rule, by the model."""
+    d = LeadData(spark, data_dir)
+    return trial.call_trial(d.curated, d.score_history)
+
+
 def queue_page(
     spark: SparkSession,
     data_dir: str,
