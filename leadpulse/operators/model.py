@@ -43,18 +43,18 @@ def check_algorithm(name: str) -> str:
     return name
 
 
-def fitted_levels(rows: DataFrame) -> dict[str, dict[str, int]]:
+def fitted_levels(rows: DataFrame, categorical: Sequence[str] = CATEGORICAL_FEATURES) -> dict[str, dict[str, int]]:
     """How often each level of each categorical feature occurs.
 
     One stacked, map-side combined count; the result has one entry per distinct level of
-    six low-cardinality columns.
+    a few low-cardinality columns.
     """
     long = rows.select(
         F.explode(
-            F.array(*[F.struct(F.lit(c).alias("f"), F.col(c).alias("level")) for c in CATEGORICAL_FEATURES])
+            F.array(*[F.struct(F.lit(c).alias("f"), F.col(c).alias("level")) for c in categorical])
         ).alias("s")
     ).select("s.*")
-    out: dict[str, dict[str, int]] = {c: {} for c in CATEGORICAL_FEATURES}
+    out: dict[str, dict[str, int]] = {c: {} for c in categorical}
     for r in long.filter("level is not null").groupBy("f", "level").agg(F.count(F.lit(1)).alias("n")).collect():
         out[r["f"]][r["level"]] = r["n"]
     return out
@@ -64,10 +64,12 @@ def _quote(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def encode_statement(levels: dict[str, dict[str, int]], sfx: str, min_frequency: int = MIN_FREQUENCY) -> str:
+def encode_statement(
+    levels: dict[str, dict[str, int]], sfx: str, min_frequency: int = MIN_FREQUENCY, numeric: Sequence[str] = NUMERIC_FEATURES
+) -> str:
     """SQL that keeps frequent levels, merges rare ones and gives null for levels not in ``levels``."""
     parts = ["*"]
-    for c in CATEGORICAL_FEATURES:
+    for c in levels:
         frequent = sorted(v for v, n in levels[c].items() if n >= min_frequency)
         rare = sorted(v for v, n in levels[c].items() if n < min_frequency)
         cases = [
@@ -77,7 +79,7 @@ def encode_statement(levels: dict[str, dict[str, int]], sfx: str, min_frequency:
         ]
         level = f"CASE {' '.join(cases)} END" if cases else "CAST(NULL AS STRING)"
         parts.append(f"{level} AS `{c}__lvl{sfx}`")
-    for c in NUMERIC_FEATURES:
+    for c in numeric:
         parts.append(f"CAST(`{c}` AS DOUBLE) AS `{c}__num{sfx}`")
     return "SELECT " + ", ".join(parts) + " FROM __THIS__"
 
@@ -139,26 +141,36 @@ def with_balanced_weights(rows: DataFrame) -> DataFrame:
 def fit_base(rows: DataFrame, algorithm: str, sfx: str = "", seed: int = 42, min_frequency: int = MIN_FREQUENCY) -> PipelineModel:
     """Fit encoding + classifier on feature rows carrying ``label`` and ``weight``."""
     rows = rows.withColumn(HELD_BACK, F.pmod(F.xxhash64("lead_id"), F.lit(100)) < 15).cache()
-    levels = fitted_levels(rows)
-    n = rows.count()
-    lvl = [f"{c}__lvl{sfx}" for c in CATEGORICAL_FEATURES]
-    idx = [f"{c}__idx{sfx}" for c in CATEGORICAL_FEATURES]
-    oh = [f"{c}__oh{sfx}" for c in CATEGORICAL_FEATURES]
-    num = [f"{c}__num{sfx}" for c in NUMERIC_FEATURES]
-    imp = [f"{c}__imp{sfx}" for c in NUMERIC_FEATURES]
-    stages = [
-        SQLTransformer(statement=encode_statement(levels, sfx, min_frequency)),
+    stages = encoding_stages(rows, sfx, min_frequency)
+    model = Pipeline(stages=[*stages, make_estimator(algorithm, rows.count(), sfx, seed)]).fit(rows)
+    rows.unpersist()
+    return model
+
+
+def encoding_stages(
+    rows: DataFrame,
+    sfx: str = "",
+    min_frequency: int = MIN_FREQUENCY,
+    categorical: Sequence[str] = CATEGORICAL_FEATURES,
+    numeric: Sequence[str] = NUMERIC_FEATURES,
+) -> list:
+    """Pipeline stages that turn feature columns into the vector ``features{sfx}``: one-hot levels of
+    each categorical column in turn (``<column>__oh{sfx}``), then the scaled numeric ones."""
+    levels = fitted_levels(rows, categorical)
+    lvl = [f"{c}__lvl{sfx}" for c in categorical]
+    idx = [f"{c}__idx{sfx}" for c in categorical]
+    oh = [f"{c}__oh{sfx}" for c in categorical]
+    num = [f"{c}__num{sfx}" for c in numeric]
+    imp = [f"{c}__imp{sfx}" for c in numeric]
+    return [
+        SQLTransformer(statement=encode_statement(levels, sfx, min_frequency, numeric)),
         StringIndexer(inputCols=lvl, outputCols=idx, handleInvalid="keep", stringOrderType="alphabetAsc"),
         OneHotEncoder(inputCols=idx, outputCols=oh, dropLast=False, handleInvalid="keep"),
         Imputer(inputCols=num, outputCols=imp, strategy="median"),
         VectorAssembler(inputCols=imp, outputCol=f"numeric{sfx}"),
         StandardScaler(inputCol=f"numeric{sfx}", outputCol=f"scaled{sfx}", withMean=True, withStd=True),
         VectorAssembler(inputCols=oh + [f"scaled{sfx}"], outputCol=f"features{sfx}"),
-        make_estimator(algorithm, n, sfx, seed),
     ]
-    model = Pipeline(stages=stages).fit(rows)
-    rows.unpersist()
-    return model
 
 
 def probability_of(sfx: str = "") -> Column:

@@ -19,13 +19,14 @@ from pyspark.sql import types as T
 
 from leadpulse.config import instant_lit
 from leadpulse.functions.ranking import global_row_number
-from leadpulse.operators import decay, metrics, training
+from leadpulse.operators import aging, decay, metrics, training
 from leadpulse.operators.association import spearman
+from leadpulse.operators import feature_trials as trials
 from leadpulse.operators import model as M
 from leadpulse.operators import queue_reports, segments, worklist
 from leadpulse.operators.features import lead_features, segment_features
 from leadpulse.plans.context import LeadData
-from leadpulse.plans.evaluation import split_rows
+from leadpulse.plans.evaluation import split_rows, training_rows
 from leadpulse.plans.features import active_model_version, worklist_rows
 from leadpulse.session import checkpoint_dir, reliable_checkpoint
 from leadpulse.sources.tables import stored_table
@@ -70,6 +71,16 @@ def candidate_selection(spark: SparkSession, data_dir: str, candidates=("logisti
     return training.candidate_results(split_rows(LeadData(spark, data_dir)), candidates, seed)
 
 
+def feature_trials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the linear model gains or loses on validation without each input, and with others."""
+    return trials.feature_trials(split_rows(LeadData(spark, data_dir)))
+
+
+def model_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each month's model would have ranked the leads of that and every later month."""
+    return aging.model_aging(training_rows(LeadData(spark, data_dir)))
+
+
 def train_model(spark: SparkSession, data_dir: str, store: str | None = None, candidates=("logistic_regression",)) -> DataFrame:
     """Train, calibrate, evaluate and register a new active version, then segment all leads under
     it; returns its registry row. If segmentation fails, the run log has the error and the new
