@@ -136,6 +136,33 @@ def test_explanation_identity_and_waterfall(trained, spark):
         assert r.running_total == pytest.approx(r.final_logit, rel=1e-9, abs=1e-9)
 
 
+def test_exchanged_terms_score_like_the_whole_model(trained):
+    t, _, split = trained
+    hold = lead_features(split.filter(F.col("split") == "holdout"), t.reference).limit(40).localCheckpoint()
+    avg = IN.reference_row(hold).localCheckpoint()
+    fast, whole = ({r.lead_id: r for r in f(t.model, hold, avg).collect()} for f in (IN.reset_terms, IN.reset_scores))
+    assert len(fast) == len(whole) == 40
+    for lead, r in whole.items():
+        assert (fast[lead].probability, fast[lead].base) == pytest.approx((r.probability, r.base), abs=1e-9)
+        assert {x.feature: x.p for x in fast[lead].resets} == pytest.approx({x.feature: x.p for x in r.resets}, abs=1e-9)
+
+
+def test_shuffling_in_blocks_keeps_every_lead(trained):
+    t, row, split = trained
+    hold = lead_features(split.filter(F.col("split") == "holdout"), t.reference, ["completed_purchase"])
+    counts = IN.shuffled_terms(IN.folds_of(t.model, hold), hold, repeats=2, seed=1, block=300)
+    sizes = counts.groupBy("feature", "rep").agg(F.sum("pos").alias("pos"), F.sum(F.col("pos") + F.col("neg")).alias("n")).collect()
+    buyers = hold.agg(F.sum("completed_purchase")).first()[0]
+    assert len(sizes) == 41 and {(r.pos, r.n) for r in sizes} == {(buyers, row.test_rows)}
+
+
+def test_features_are_not_gathered_by_product(trained):
+    t, _, split = trained
+    leads, reference = split.repartition(6).localCheckpoint(), t.reference.localCheckpoint()
+    used = lead_features(leads, reference).groupBy(F.spark_partition_id()).count().count()
+    assert leads.select("product_type").distinct().count() < used == 6
+
+
 def test_unknown_algorithm_raises(trained):
     _, _, split = trained
     with pytest.raises(ValueError):
