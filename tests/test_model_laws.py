@@ -2,6 +2,7 @@
 
 import math
 import os
+import threading
 from datetime import datetime, timezone
 
 import pytest
@@ -91,6 +92,29 @@ def test_registry_keeps_the_holdout_report(trained, spark, store):
     assert {e.term: e.weight for e in stored.equation} == terms
 
 
+def test_fits_of_the_ensemble_run_side_by_side(trained, monkeypatch):
+    t, _, split = trained
+    rows = lead_features(split.filter("split = 'validation'"), t.reference, ["completed_purchase", "created_at"])
+    all_fits, fit = threading.Barrier(M.FOLDS + 1), M.fit_base
+
+    def fit_together(*args):
+        all_fits.wait(timeout=60)  # breaks if a fit begins only after another
+        return fit(*args)
+
+    monkeypatch.setattr(M, "fit_base", fit_together)
+    model = M.fit_calibrated(rows, "logistic_regression")
+    assert len(model.stages) == 8 + 9 * M.FOLDS + 1
+    assert M.score(model, rows).filter("calibrated_probability between 0 and 1").count() == rows.count()
+
+
+def test_grouped_metrics_of_a_known_ranking(spark):
+    rows = [("a", 1, 0.9), ("a", 0, 0.5), ("a", 1, 0.5), ("a", 0, 0.1), ("b", 0, 1.5)]
+    found = {r.k: r for r in M.grouped_metrics(spark.createDataFrame(rows, "k string, y int, s double"), ["k"]).collect()}
+    assert found["a"].rows == 4 and found["a"].pr_auc == pytest.approx((1 + 2 / 3) / 2) and found["a"].roc_auc == 0.875
+    assert found["a"].brier == pytest.approx((0.01 + 0.25 + 0.25 + 0.01) / 4)
+    assert found["b"].rows == 1 and found["b"].pr_auc is None and found["b"].brier == 1
+
+
 def test_versions_only_rise():
     at = datetime(2026, 8, 1, 3, tzinfo=timezone.utc)
     assert next_version(None, at) == next_version("20260731T235959Z", at) == "20260801T030000Z"
