@@ -1,6 +1,7 @@
 """Replayed trainings: inputs on trial, redraws of scored leads, and models that age."""
 
 import os
+import threading
 
 import numpy as np
 import pytest
@@ -81,3 +82,15 @@ def test_no_model_learns_from_the_months_it_is_judged_on(spark, data_root):
     assert a["mean_probability"] == pytest.approx(b["mean_probability"], abs=1e-9)
     assert a["base_rate"] == pytest.approx(1 - b["base_rate"])
     assert aging.model_aging(rows.limit(0)).isEmpty()
+
+
+def test_models_of_several_months_train_side_by_side(spark, data_root, monkeypatch):
+    both = threading.Barrier(2)
+
+    def train_together(*_):
+        both.wait(timeout=60)  # breaks if a month waits for the one before
+        raise LookupError("trained together")
+
+    monkeypatch.setattr(aging, "calibrated_holdout", train_together)
+    with pytest.raises(LookupError, match="trained together"):
+        aging.model_aging(training_rows(LeadData(spark, os.path.join(data_root, "sf0.01"))))
