@@ -160,6 +160,21 @@ def test_explanation_identity_and_waterfall(trained, spark):
         assert r.running_total == pytest.approx(r.final_logit, rel=1e-9, abs=1e-9)
 
 
+@pytest.mark.parametrize("top_n", [0, 2, 3])
+def test_waterfall_lays_out_explanations_in_one_reading(spark, top_n):
+    parts = [("price", 2.0), ("channel", -1.5), ("city", 0.25)]
+    rest = float(sum(amount for _, amount in parts[top_n:]))
+    rows = [("a", f, c, i, i <= top_n, -3.0, rest, 0.125) for i, (f, c) in enumerate(parts, 1)]
+    columns = "lead_id string, feature string, contribution double, rank int, in_top boolean, base_logit double, other_contributions double, residual double"
+    steps = IN.waterfall(spark.createDataFrame(rows, columns))
+    expected, total = [], 0.0
+    for i, (label, amount) in enumerate([("base", -3.0), *parts[:top_n], ("other", rest + 0.125), ("final", 0.0)]):
+        total += amount
+        expected.append(("a", i, label, amount, total))
+    assert [tuple(r) for r in steps.orderBy("step").collect()] == expected
+    assert steps._jdf.queryExecution().executedPlan().toString().count("Scan ExistingRDD") == 1
+
+
 def test_exchanged_terms_score_like_the_whole_model(trained):
     t, _, split = trained
     hold = lead_features(split.filter(F.col("split") == "holdout"), t.reference).limit(40).localCheckpoint()
