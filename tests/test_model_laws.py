@@ -7,6 +7,7 @@ from datetime import datetime, timezone
 
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import Imputer, StandardScaler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
@@ -107,6 +108,21 @@ def test_fits_of_the_ensemble_run_side_by_side(trained, monkeypatch):
     assert M.score(model, rows).filter("calibrated_probability between 0 and 1").count() == rows.count()
 
 
+def test_encoding_from_sums_equals_stages_fitted_on_all_rows(spark):
+    rows = spark.range(400).select(
+        F.when(F.col("id") < 5, "rare").when(F.col("id") % 3 == 0, "a").otherwise("b").alias("channel"),
+        F.when(F.col("id") % 4 != 0, (F.col("id") % 90) * 1.5).alias("x"),
+        F.lit(2.0).alias("same"),
+    )
+    encoder = M.fit_encoding(rows, categorical=["channel"], numeric=["x", "same"])
+    sql, indexer, _, imputer, assembler, scaler, _ = encoder.stages
+    assert indexer.labelsArray == [["a", "b", "infrequent"]]
+    whole = Imputer(inputCols=["x__num", "same__num"], outputCols=["x__imp", "same__imp"], strategy="median").fit(sql.transform(rows))
+    assert imputer.surrogateDF.collect() == whole.surrogateDF.collect()
+    alone = StandardScaler(inputCol="numeric", outputCol="o").fit(assembler.transform(whole.transform(sql.transform(rows))))
+    assert scaler.mean.toArray() == pytest.approx(alone.mean.toArray()) and scaler.std.toArray() == pytest.approx(alone.std.toArray())
+
+
 def test_grouped_metrics_of_a_known_ranking(spark):
     rows = [("a", 1, 0.9), ("a", 0, 0.5), ("a", 1, 0.5), ("a", 0, 0.1), ("b", 0, 1.5)]
     found = {r.k: r for r in M.grouped_metrics(spark.createDataFrame(rows, "k string, y int, s double"), ["k"]).collect()}
