@@ -1,6 +1,7 @@
 """A model rollout switches versions at one point, whatever fails around it."""
 
 import os
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -33,3 +34,26 @@ def test_failed_steps_keep_a_model(spark, data_root, tmp_path, monkeypatch):
     log = spark.read.parquet(os.path.join(store, "run_log")).orderBy("started_at").collect()
     assert [(r.job_name, r.status) for r in log] == [("train", "success"), ("segments", "failed"), ("predict", "success"), ("train", "failed")]
     assert "made to fail" in log[1].error
+
+
+def test_segments_are_written_from_kept_rows(spark, data_root, tmp_path, monkeypatch):
+    folder, written = os.path.join(data_root, "sf0.001"), []
+    monkeypatch.setattr(segments, "segment_leads", lambda feats: (feats.select("lead_id", F.lit(0).alias("segment"), F.lit(0.0).alias("x"), F.lit(0.0).alias("y")), 1))
+    monkeypatch.setattr(segments, "write_segments", lambda leads, details, *_: written.append(details))
+    model.segment_version(spark, folder, str(tmp_path), "v1", writes=2)
+    assert len(written) == 2 and written[0].first().size == LeadData(spark, folder).curated.count()
+    # Nothing is left to compute in a write.
+    assert all("Exchange" not in d._jdf.queryExecution().executedPlan().toString() for d in written)
+
+
+def test_a_lone_candidate_is_refitted_beside_its_comparison(spark, data_root, tmp_path, monkeypatch):
+    both = threading.Barrier(2)
+
+    def together(*_):
+        both.wait(timeout=60)  # breaks if the refit waits for the comparison
+        raise LookupError("side by side")
+
+    monkeypatch.setattr(training, "candidate_results", together)
+    monkeypatch.setattr(training, "calibrated_holdout", together)
+    with pytest.raises(LookupError, match="side by side"):
+        model.train_model(spark, os.path.join(data_root, "sf0.001"), str(tmp_path))
